@@ -146,14 +146,13 @@ def average_word_length(df: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
-def corpus_summary(df: DataFrame, body: str = "body") -> DataFrame:
-    """One row: n_documents, n_lines, n_distinct_words, avg_word_length(_exact).
+def corpus_word_marks(df: DataFrame, body: str = "body") -> DataFrame:
+    """Per distinct word: _lines and _docs, the line and document markers it carries.
 
-    One scan: every line yields its words plus, on its first word row (or a
-    null row for a line of spaces), a line marker and, for a body's first
-    line, a document marker.  Grouping by word combines markers and words in
-    one shuffle (the null group is combined map-side like any frequent word),
-    and a global aggregate finishes the row.
+    Every line yields its words plus, on its first word row (or a null row for
+    a line of spaces), a line marker and, for a body's first line, a document
+    marker.  The table is mergeable: the union of two corpora's marks summed
+    per word gives the marks of the whole.
     """
     per_line = lines(df, body)
     occ = per_line.select(
@@ -165,8 +164,21 @@ def corpus_summary(df: DataFrame, body: str = "body") -> DataFrame:
         first.cast("long").alias("_line"),
         (first & (F.col("line_idx") == 0)).cast("long").alias("_doc"),
     )
-    per_word = marked.groupBy("word").agg(F.sum("_line").alias("_lines"), F.sum("_doc").alias("_docs"))
-    totals = per_word.agg(
+    return marked.groupBy("word").agg(
+        F.sum("_line").cast("long").alias("_lines"), F.sum("_doc").cast("long").alias("_docs")
+    )
+
+
+def merge_word_marks(marks: DataFrame) -> DataFrame:
+    """Sum word marks of several batches per word."""
+    return marks.groupBy("word").agg(
+        F.sum("_lines").cast("long").alias("_lines"), F.sum("_docs").cast("long").alias("_docs")
+    )
+
+
+def summary_from_marks(marks: DataFrame) -> DataFrame:
+    """The one-row corpus summary from per-word marks."""
+    totals = marks.agg(
         F.coalesce(F.sum("_docs"), F.lit(0)).cast("long").alias("n_documents"),
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.count("word").alias("n_distinct_words"),
@@ -182,6 +194,16 @@ def corpus_summary(df: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
+def corpus_summary(df: DataFrame, body: str = "body") -> DataFrame:
+    """One row: n_documents, n_lines, n_distinct_words, avg_word_length(_exact).
+
+    One scan and one shuffle by word: the line and document markers ride on
+    the word rows (a null group for lines of spaces is combined map-side like
+    any frequent word), and a global aggregate finishes the row.
+    """
+    return summary_from_marks(corpus_word_marks(df, body))
+
+
 def line_corpus_summary(df: DataFrame, text: str = "text") -> DataFrame:
     """Summary of a line collection, every row one document.
 

@@ -9,6 +9,7 @@ from centrum.operators import kmeans as KM
 from centrum.operators import points as P
 from centrum.operators import sampling as S
 from centrum.operators import silhouette as SH
+from centrum.session import spread
 from centrum.sources.tables import read_named
 
 ID = "vec_id"
@@ -17,7 +18,7 @@ ID = "vec_id"
 def silhouette_report_embeddings(spark: SparkSession, folder: str, t: float = 20, seed: int = 42) -> DataFrame:
     """Sample-based, exact-sample and exact whole-table silhouettes of the embedding labels."""
     pts, dim = P.embedding_points(read_named(spark, folder, "embeddings"))
-    pts = KM.persisted(pts)
+    pts = KM.persisted(spread(pts))
     try:
         design = S.design_sample(pts, t, seed)
         report = SH.silhouette_report(pts, design, dim, ID).first()
@@ -34,7 +35,7 @@ def silhouette_report_embeddings(spark: SparkSession, folder: str, t: float = 20
 def kmeans_fixed_start_embeddings(spark: SparkSession, folder: str, k: int = 4, iterations: int = 3) -> DataFrame:
     """Fixed-start Lloyd k-means of the embeddings from the k lowest vec_ids."""
     pts, dim = P.embedding_points(read_named(spark, folder, "embeddings"), require_label=False)
-    pts = KM.persisted(pts.select(ID, F.col("features")))
+    pts = KM.persisted(spread(pts.select(ID, F.col("features"))))
     try:
         start = P.lowest_id_points(pts, ID, k)
         result = KM.lloyd_kmeans(pts, start, iterations, dim)

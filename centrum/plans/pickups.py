@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from centrum.operators import points as P
 from centrum.operators import sampling as S
 from centrum.operators import silhouette as SH
-from centrum.session import work_path
+from centrum.session import spread, work_path
 from centrum.sources.sinks import replace_and_read
 from centrum.sources.tables import read_named
 
@@ -24,7 +24,7 @@ def pickups_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def points(spark: SparkSession, folder: str) -> DataFrame:
-    return P.pickup_points(pickups_table(spark, folder))
+    return spread(P.pickup_points(pickups_table(spark, folder)))
 
 
 def invalid_pickups(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

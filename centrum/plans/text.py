@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrum.operators import words as W
-from centrum.session import work_path
+from centrum.session import spread, work_path
 from centrum.sources.sinks import replace_and_read
 from centrum.sources.tables import read_named
 
 
 def posts_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_named(spark, folder, "posts")
+    return spread(read_named(spark, folder, "posts"))
 
 
 def documents_as_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The shared documents table in the posts layout (doc_id as post_id, text as body)."""
-    docs = read_named(spark, folder, "documents")
+    docs = spread(read_named(spark, folder, "documents"))
     return docs.select(F.col("doc_id").alias("post_id"), F.col("text").alias("body"))
 
 

@@ -35,34 +35,39 @@ def replace_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
 
 
 class SnapshotTable:
-    """A table replaced whole by each merged batch, with a log of merged batch keys."""
+    """A table replaced whole by each merge, with a log of the batch keys merged.
+
+    The log is read once per object and kept up to date in memory, since the
+    object is the table's only writer during a run.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._entries: list[tuple[int, str]] | None = None
 
     @property
     def _log(self) -> str:
         return f"{self.root}/_log"
 
-    def _log_frame(self) -> DataFrame | None:
-        if not path_exists(self.spark, self._log):
-            return None
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self._log)
+    def _log_entries(self) -> list[tuple[int, str]]:
+        if self._entries is None:
+            if path_exists(self.spark, self._log):
+                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self._log).collect()
+                self._entries = [(int(r["version"]), r["batch_key"]) for r in rows]
+            else:
+                self._entries = []
+        return self._entries
 
     def latest_version(self) -> int:
-        log = self._log_frame()
-        if log is None:
-            return 0
-        row = log.agg(F.max("version")).first()
-        return int(row[0]) if row[0] is not None else 0
+        return max((v for v, _ in self._log_entries()), default=0)
+
+    def merged_keys(self) -> set[str]:
+        return {k for _, k in self._log_entries()}
 
     def is_merged(self, batch_key: str) -> bool:
-        log = self._log_frame()
-        if log is None:
-            return False
-        return log.where(F.col("batch_key") == batch_key).limit(1).count() > 0
+        return batch_key in self.merged_keys()
 
     def read(self) -> DataFrame:
         version = self.latest_version()
@@ -70,19 +75,25 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
 
-    def merge(self, batch_key: str, combine: Callable[[DataFrame], DataFrame]) -> bool:
-        """Replace the table with ``combine(current)`` unless the batch was merged.
+    def merge(self, batch_keys: list[str] | str, combine: Callable[[DataFrame, list[str]], DataFrame]) -> list[str]:
+        """Replace the table with ``combine(current, pending_keys)`` for the keys not merged yet.
 
-        Returns whether a merge happened.
+        Returns the keys merged by this call (none if all were merged before).
         """
-        if self.is_merged(batch_key):
-            return False
+        keys = [batch_keys] if isinstance(batch_keys, str) else list(batch_keys)
+        done = self.merged_keys()
+        pending = [k for k in dict.fromkeys(keys) if k not in done]
+        if not pending:
+            return []
         version = self.latest_version() + 1
-        combined = combine(self.read())
+        combined = combine(self.read(), pending)
         write_table(combined.select(*[f.name for f in self.schema.fields]), f"{self.root}/v={version}")
-        entry = self.spark.createDataFrame([(version, batch_key)], LOG_SCHEMA)
-        entry.write.mode("overwrite").parquet(f"{self._log}/v={version}")
-        return True
+        entries = [(version, k) for k in pending]
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            f"{self._log}/v={version}"
+        )
+        self._log_entries().extend(entries)
+        return pending
 
 
 class LedgeredAppends:
