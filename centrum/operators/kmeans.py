@@ -51,20 +51,23 @@ def _check_centers(centers: Sequence[Sequence[float]], dim: int) -> list[list[fl
 def assign_nearest(
     df: DataFrame, centers: Sequence[Sequence[float]], dim: int, features: str = "features"
 ) -> DataFrame:
-    """All input columns plus cluster (nearest centre, lowest index on a tie) and sq_dist."""
+    """The input columns plus cluster (nearest centre, lowest index on a tie) and sq_dist.
+
+    Existing ``cluster`` and ``sq_dist`` columns are replaced.
+    """
     centers = _check_centers(centers, dim)
     idx, best = argmin("_dists")
-    with_dists = df.select("*", distances_to(features, centers).alias("_dists"))
+    with_dists = df.drop("cluster", "sq_dist").select("*", distances_to(features, centers).alias("_dists"))
     return with_dists.select("*", idx.alias("cluster"), best.alias("sq_dist")).drop("_dists")
 
 
 def label_nearest(
     df: DataFrame, centers: Sequence[Sequence[float]], dim: int, features: str = "features", label: str = "cluster"
 ) -> DataFrame:
-    """All input columns plus ``label``, the nearest centre index."""
+    """The input columns plus ``label``, the nearest centre index (replacing any ``label``)."""
     centers = _check_centers(centers, dim)
     idx, _ = argmin("_dists")
-    with_dists = df.select("*", distances_to(features, centers).alias("_dists"))
+    with_dists = df.drop(label).select("*", distances_to(features, centers).alias("_dists"))
     return with_dists.select("*", idx.alias(label)).drop("_dists")
 
 
@@ -102,7 +105,7 @@ def evaluate_centers(
 ) -> KMeansResult:
     """Sizes and costs of the points nearest to each centre (one pass)."""
     centers = _check_centers(centers, dim)
-    assigned = assign_nearest(df, centers, dim, features)
+    assigned = assign_nearest(df.select(features), centers, dim, features)
     rows = collect_bounded(
         assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("sq_dist").alias("cost")),
         len(centers),
@@ -129,7 +132,7 @@ def lloyd_kmeans(
         raise ValueError(f"iterations must be positive, got {iterations}")
     centers = _check_centers(start, dim)
     for _ in range(iterations):
-        means = _cluster_means(assign_nearest(df, centers, dim, features), dim, len(centers), features)
+        means = _cluster_means(assign_nearest(df.select(features), centers, dim, features), dim, len(centers), features)
         centers = [means.get(j, c) for j, c in enumerate(centers)]
     return evaluate_centers(df, centers, dim, features)
 
