@@ -50,25 +50,35 @@ def normalized_ratings(
     user: str = "user_id",
     rating: str = "rating",
     keep: tuple[str, ...] = ("product_id", "user_id", "rated_at"),
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per usable row: the ``keep`` columns and ``norm_rating``.
 
     ``norm_rating`` is the rating minus the mean of all usable ratings of the
     same user, so a user's only rating becomes 0 and each user's values sum
-    to 0.
+    to 0.  ``partitions`` spreads the rows round-robin over that many
+    partitions before the join; the means read the scan directly.
     """
     rows = usable_ratings(df, user, rating)
     means = rows.groupBy(user).agg(F.avg(rating).alias("_user_mean"))
+    if partitions is not None:
+        if partitions < 1:
+            raise ValueError(f"partitions must be positive, got {partitions}")
+        rows = rows.repartition(partitions)
     joined = rows.join(means, on=user, how="inner")
     norm = (F.col(rating) - F.col("_user_mean")).alias("norm_rating")
     return joined.select(*[F.col(c) for c in keep], norm)
 
 
 def max_normalized_rating(
-    df: DataFrame, product: str = "product_id", user: str = "user_id", rating: str = "rating"
+    df: DataFrame,
+    product: str = "product_id",
+    user: str = "user_id",
+    rating: str = "rating",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Per product with a usable row: max_norm_rating and n_ratings."""
-    norm = normalized_ratings(df, user=user, rating=rating, keep=(product,))
+    norm = normalized_ratings(df, user=user, rating=rating, keep=(product,), partitions=partitions)
     return norm.groupBy(product).agg(
         F.max("norm_rating").alias("max_norm_rating"),
         F.count(F.lit(1)).alias("n_ratings"),
@@ -94,12 +104,13 @@ def top_products(
     product: str = "product_id",
     user: str = "user_id",
     rating: str = "rating",
+    partitions: int | None = None,
 ) -> DataFrame:
     """The ``n`` products with the highest max_norm_rating, ties by product id.
 
     Columns: rank, product, max_norm_rating.
     """
-    scores = max_normalized_rating(df, product=product, user=user, rating=rating)
+    scores = max_normalized_rating(df, product=product, user=user, rating=rating, partitions=partitions)
     order = [F.col("max_norm_rating").desc(), F.col(product).asc()]
     return rank_top(scores, n, order, [product, "max_norm_rating"])
 
