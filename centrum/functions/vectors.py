@@ -38,7 +38,13 @@ def squared_distance(a: Column, b: Column) -> Column:
 
 
 def element_sql(features: str, j: int) -> str:
-    return f"{quote(features)}[{j}]"
+    """Element ``j`` (0-based) of an array column.
+
+    ``get`` returns null instead of failing out of range: the optimizer may
+    evaluate a filter on a computed label (and so this expression) next to the
+    filter that drops vectors of the wrong length, in either order.
+    """
+    return f"get({quote(features)}, {j})"
 
 
 def squared_distance_sql(features: str, point: Sequence[float]) -> str:

@@ -102,8 +102,12 @@ def _labelled(pts: DataFrame, centers: list[list[float]]) -> DataFrame:
     return KM.label_nearest(pts.select(ID, "features"), centers, DIM)
 
 
-def _approx_score(labelled: DataFrame, t: float, seed: int) -> tuple[float | None, int]:
-    design = S.design_sample(labelled, t, seed)
+def _design(result: KM.KMeansResult, t: float, seed: int) -> S.SampleDesign:
+    """The sample design of a nearest-centre labelling, from the sizes the fit already measured."""
+    return S.SampleDesign({i: n for i, n in enumerate(result.sizes) if n > 0}, float(t), int(seed))
+
+
+def _approx_score(labelled: DataFrame, design: S.SampleDesign) -> tuple[float | None, int]:
     row = SH.silhouette_approx(labelled, design, DIM, ID).first()
     return row["silhouette"], int(row["n_unsampled_clusters"])
 
@@ -134,7 +138,7 @@ def sweep(
             write_table(result.to_frame(spark), f"{centers_output}/k={k}")
         labelled = _labelled(pts, result.centers)
         if m is not None:
-            score, unsampled = _approx_score(labelled, m / k, seed)
+            score, unsampled = _approx_score(labelled, _design(result, m / k, seed))
         else:
             score, unsampled = SH.silhouette_exact(labelled, DIM).first()["silhouette"], None
         rows.append((k, score, result.n_clusters, len(result.centers), unsampled, result.cost))
@@ -212,8 +216,7 @@ def measurement_silhouette_report(
     try:
         result = KM.lloyd_kmeans(pts, default_centers(pts, k), iterations, DIM)
         labelled = _labelled(pts, result.centers)
-        design = S.design_sample(labelled, t, seed)
-        row = SH.silhouette_report(labelled, design, DIM, ID).first()
+        row = SH.silhouette_report(labelled, _design(result, t, seed), DIM, ID).first()
     finally:
         pts.unpersist()
     schema = "approx_full double, exact_sample double, n_points long, n_sampled long, n_unsampled_clusters int"

@@ -293,7 +293,7 @@ def kmeans_stream(
             if not centers:
                 return current
             assigned = KM.assign_nearest(valid, centers, dim)
-            means = [F.avg(F.col("features")[j]).alias(f"_m{j}") for j in range(dim)]
+            means = [F.avg(F.get(F.col("features"), j)).alias(f"_m{j}") for j in range(dim)]
             stats = {int(r["cluster"]): r for r in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), *means).collect()}
             out = []
             for i, (c, w) in enumerate(zip(centers, weights)):

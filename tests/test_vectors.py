@@ -183,3 +183,16 @@ def test_collect_bound_is_enforced(spark):
     df = frame(spark, list(range(5)), [0, 1, 2, 3, 4])
     with pytest.raises(ValueError):
         S.collect_sizes(df, max_clusters=3)
+
+
+def test_sweep_row_equals_independent_score(spark, sf001):
+    sweep = {r["k"]: r for r in measurements.k_sweep_fixed_start(spark, sf001, k_start=3, h=2, iterations=3, m=300).collect()}
+    pts = measurements.points(spark, sf001)
+    for k in (3, 4):
+        result = KM.lloyd_kmeans(pts, measurements.default_centers(pts, k), 3, 10)
+        labelled = KM.label_nearest(pts, result.centers, 10)
+        design = S.design_sample(labelled, 300 / k, 42)
+        expected = SH.silhouette_approx(labelled, design, 10, "event_id").first()
+        assert sweep[k]["silhouette"] == pytest.approx(expected["silhouette"], rel=1e-9)
+        assert sweep[k]["n_unsampled_clusters"] == expected["n_unsampled_clusters"]
+        assert sweep[k]["n_clusters"] == len(design.sizes)
