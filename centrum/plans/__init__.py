@@ -10,6 +10,6 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The DuckDB SQL stored beside the jobs as ``<name>.sql``."""
     return (_HERE / f"{name}.sql").read_text()

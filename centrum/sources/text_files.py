@@ -49,7 +49,7 @@ def read_points(spark: SparkSession, path: str, sep: str = " ", drop_last: bool
     """Lines of ``sep``-separated numbers as features ARRAY<DOUBLE>.
 
     Trailing separators are removed first.  With ``drop_last`` the last token
-    of every line is discarded, as the original point reader did.
+    of every line is discarded.
     """
     text = F.regexp_replace(F.col("text"), _literal_regex(sep) + r"+\z", "")
     tokens = F.split(text, _literal_regex(sep), -1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from centrum.operators import kmeans as KM
 from centrum.operators import sampling as S
 from centrum.operators import silhouette as SH
-from centrum.plans import embeddings, measurements, reference_sql
+from centrum.plans import embeddings, measurements, expected_sql
 
 
 def frame(spark, points, labels=None):
