@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from centrum.operators import feed as FD
@@ -31,29 +32,55 @@ FEED_REJECTS = T.StructType([
 ])
 
 
-def load_feed(spark: SparkSession, lines: DataFrame, target: str) -> LedgeredAppends:
-    """Append the valid lines of files not loaded before to ``<target>/ratings``.
+CLASSIFIED = T.StructType(
+    [f for f in FEED_REJECTS.fields if f.name != "reason"]
+    + [f for f in FEED_RATINGS.fields if f.name in ("product_id", "user_id", "rating")]
+    + [T.StructField("reason", T.StringType()), T.StructField("status", T.StringType())]
+)
 
-    Invalid lines go to ``<target>/rejects``.  The loaded files are recorded
-    after both tables are written, so a rerun or a restart loads no line twice.
+
+class FeedStore(LedgeredAppends):
+    """Loaded feed lines, valid and rejected, in one table partitioned by status."""
+
+    def ratings(self) -> DataFrame:
+        """The typed ratings of the valid lines."""
+        rows = self.read("lines", CLASSIFIED).where(F.col("status") == "valid")
+        return rows.select(*[f.name for f in FEED_RATINGS.fields])
+
+    def rejects(self) -> DataFrame:
+        """The quarantine: invalid lines with the reason."""
+        rows = self.read("lines", CLASSIFIED).where(F.col("status") == "rejected")
+        return rows.select(*[f.name for f in FEED_REJECTS.fields])
+
+
+def load_feed(spark: SparkSession, lines: DataFrame, target: str) -> FeedStore:
+    """Load the lines of files not loaded before into ``<target>/lines``.
+
+    Every line is classified once and written with status 'valid' (typed
+    rating columns) or 'rejected' (with the reason), partitioned by status so
+    readers of either side scan only their part.  The loaded files are
+    recorded after the lines are written, so a rerun or a restart loads no
+    line twice.
     """
-    store = LedgeredAppends(spark, target)
+    store = FeedStore(spark, target)
     pending = store.pending(lines)
-    valid, rejected = FD.split_feed(pending)
-    store.append(uuid.uuid4().hex, {"ratings": valid, "rejects": rejected}, pending)
+    classified = FD.classify_feed_lines(pending).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+    )
+    store.append("r" + uuid.uuid4().hex, {"lines": classified}, pending, partition_by=("status",))
     return store
 
 
 def rating_feed_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Typed ratings of the valid feed lines, as loaded into the target tables."""
+    """Typed ratings of the valid feed lines, as loaded into the target table."""
     store = load_feed(spark, read_named(spark, folder, "rating_lines"), target or work_path(spark, "rating_feed"))
-    return store.read("ratings", FEED_RATINGS)
+    return store.ratings()
 
 
 def rating_feed_rejects(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """The quarantine table of invalid feed lines with the reason."""
+    """The quarantine of invalid feed lines with the reason."""
     store = load_feed(spark, read_named(spark, folder, "rating_lines"), target or work_path(spark, "rating_feed"))
-    return store.read("rejects", FEED_REJECTS)
+    return store.rejects()
 
 
 def top_products_from_feed(
@@ -64,5 +91,5 @@ def top_products_from_feed(
         raise ValueError(f"n must be positive, got {n}")
     target = target or work_path(spark, "feed_top_products")
     store = load_feed(spark, read_named(spark, folder, "rating_lines"), target)
-    top = R.top_products(store.read("ratings", FEED_RATINGS), n)
+    top = R.top_products(store.ratings(), n)
     return replace_and_read(spark, top, f"{target}/top_products")

@@ -100,7 +100,8 @@ class LedgeredAppends:
     """Append-only tables fed in runs, with a ledger of the source files loaded.
 
     Each run writes its rows under ``run=<id>`` of every output table, then
-    records the files it loaded.  Rows of a run missing from the ledger are
+    records the files it loaded.  Run ids should start with a letter so that
+    partition discovery reads them as strings.  Rows of a run missing from the ledger are
     ignored by readers and their files are loaded again by the next run.
     """
 
@@ -125,9 +126,14 @@ class LedgeredAppends:
         done = loaded.select(F.col("file_name").alias(file_col)).distinct()
         return df.join(done, on=file_col, how="left_anti")
 
-    def append(self, run_id: str, outputs: dict[str, DataFrame], files: DataFrame) -> None:
+    def append(
+        self, run_id: str, outputs: dict[str, DataFrame], files: DataFrame, partition_by: tuple[str, ...] = ()
+    ) -> None:
         for name, frame in outputs.items():
-            frame.write.mode("overwrite").parquet(f"{self.root}/{name}/run={run_id}")
+            writer = frame.write.mode("overwrite")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(f"{self.root}/{name}/run={run_id}")
         files.select("file_name").distinct().write.mode("overwrite").parquet(f"{self._ledger}/run={run_id}")
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:

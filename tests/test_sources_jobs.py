@@ -67,12 +67,12 @@ def test_feed_load_rerun_adds_nothing(spark, sf0001):
     target = os.path.join(scratch(), "feed")
     lines = read_named(spark, sf0001, "rating_lines")
     store = feed.load_feed(spark, lines, target)
-    first = store.read("ratings", feed.FEED_RATINGS).count()
+    first = store.ratings().count()
     feed.load_feed(spark, lines, target)
     again = feed.load_feed(spark, lines, target)
-    ids = again.read("ratings", feed.FEED_RATINGS).select("line_id")
+    ids = again.ratings().select("line_id")
     assert ids.count() == first and ids.distinct().count() == first
-    rejects = again.read("rejects", feed.FEED_REJECTS).count()
+    rejects = again.rejects().count()
     assert first + rejects == lines.count()
 
 
