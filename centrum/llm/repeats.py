@@ -26,7 +26,7 @@ from centrum.llm.wordhash import TextSlice, mixed, powers, prefix_sums, span_has
 ANCHOR_BYTES = 32
 #: Segments of one anchor in a shard, and bytes sorted at once unless an anchor has more.
 SHARD_SEGMENTS = 2000
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 19
 #: start: first string of the segment in its document; strings: how many start in it.
 SEGMENT = "anchor long, segment long, start int, strings int"
 #: The repeated strings of a segment as a range of starts, counted from its first.
@@ -111,17 +111,19 @@ class Shard:
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         self.starts = np.cumsum(sizes) - sizes
         self.of = np.repeat(np.arange(len(texts)), sizes)
-        self.own = np.arange(len(self.data)) - self.starts[self.of] <= sizes[self.of] - length
+        self.counts = sizes - length + 1
+        self.own = np.arange(len(self.data)) - self.starts[self.of] < self.counts[self.of]
 
     def repeated(self) -> np.ndarray:
         """Positions whose string occurs again in the shard, by weight."""
         order = suffix_array(self.data)
-        shared = common_prefixes(self.data, order, self.starts, self.length)
+        order = order[self.own[order]]
+        shared = common_prefixes(self.data, order, self.starts, self.counts, self.length)
         group = np.cumsum(shared < self.length)
-        weight = np.where(self.own, self.rows["weight"].to_numpy()[self.of], 0)[order]
-        again = np.empty(len(order), bool)
-        again[order] = np.bincount(group, weight)[group] > 1
-        return again & self.own
+        weight = np.bincount(group, self.rows["weight"].to_numpy()[self.of[order]])
+        again = np.zeros(len(self.data), bool)
+        again[order] = weight[group] > 1
+        return again
 
     def strings(self) -> tuple[np.ndarray, np.ndarray]:
         """Positions and hashes of all strings that count."""

@@ -81,8 +81,11 @@ def test_suffix_array_and_common_prefixes(letters):
         data = rng.integers(0, letters, n).astype(np.uint8)
         order, text = suffix_array(data), data.tobytes()
         assert list(order) == sorted(range(n), key=lambda i: text[i:])
-        shared = common_prefixes(data, order, np.unique([0, n // 3]), 25)
-        for k in range(1, n):
+        starts = np.unique([0, n // 3])
+        lengths = np.maximum(1, np.diff(starts, append=n) * 2 // 3)
+        order = order[np.isin(order, np.concatenate([np.arange(a, a + k) for a, k in zip(starts, lengths, strict=True)]))]
+        shared = common_prefixes(data, order, starts, lengths, 25)
+        for k in range(1, len(order)):
             assert shared[k] == min(25, len(os.path.commonprefix([text[order[k] :], text[order[k - 1] :]])))
 
 
