@@ -19,6 +19,18 @@ def strip_control(text: Column) -> Column:
     return F.regexp_replace(text, EDGE_CONTROL, "")
 
 
+def required_number(text: Column) -> Column:
+    """The text as a double; anything but a decimal number or NaN fails the job, in any session mode."""
+    known = text.rlike(DECIMAL_PATTERN) | (text == "NaN")
+    return F.when(known, text.try_cast("double")).otherwise(F.raise_error(F.concat(F.lit("not a number: "), F.coalesce(text, F.lit("null")))))
+
+
+def required_integer(text: Column) -> Column:
+    """The text as an int; anything but a whole number of that range fails the job."""
+    value = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+    return F.coalesce(value, F.raise_error(F.concat(F.lit("not a whole number: "), F.coalesce(text, F.lit("null")))).cast("int"))
+
+
 def finite_decimal(text: Column) -> Column:
     """The text as a double when it is a finite decimal number, else null."""
     value = strip_control(text)

@@ -1,93 +1,77 @@
 """Vector expressions over ``ARRAY<DOUBLE>`` columns.
 
-Distances against a small, known set of vectors (centres, centroids, a
-reference point) are written out element by element as scalar arithmetic, so
-they run inside whole-stage code generation.  They are composed as SQL text
-and parsed once, which keeps building an expression of k * d terms cheap;
-doubles are written in shortest round-trip form with the ``D`` suffix, so
-the values are exact.
+Points, centres and per-cluster values are handed to the tasks as data, never as
+text of the query, so plans and generated code have the same size for any number
+of clusters and dimensions.  Distances to all of them are array operations over
+whole Arrow batches.
 """
 
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def quote(name: str) -> str:
-    """A column name quoted for SQL text."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def double_sql(value: float) -> str:
-    """An exact SQL double literal for a finite float."""
-    value = float(value)
-    if not math.isfinite(value):
-        raise ValueError(f"not a finite value: {value}")
-    return f"({value!r}D)"
-
-
-def squared_distance(a: Column, b: Column) -> Column:
-    """Squared Euclidean distance between two array columns of equal length."""
-    diffs = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.aggregate(diffs, F.lit(0.0), operator.add)
+def matrix(column: pa.Array, width: int) -> np.ndarray:
+    """Arrays as rows of a matrix; rows of another length, or null, become NaN.
 
+    The optimizer may evaluate a function before the filter that drops such rows.
+    """
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    lengths = np.nan_to_num(column.value_lengths().to_numpy(zero_copy_only=False), nan=-1).astype(np.int64)
+    values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    out = np.full((len(column), width), np.nan)
+    out[lengths == width] = values[np.repeat(lengths == width, np.maximum(lengths, 0))].reshape(-1, width)
+    return out
 
-def element_sql(features: str, j: int) -> str:
-    """Element ``j`` (0-based) of an array column.
 
-    ``get`` returns null instead of failing out of range: the optimizer may
-    evaluate a filter on a computed label (and so this expression) next to the
-    filter that drops vectors of the wrong length, in either order.
-    """
-    return f"get({quote(features)}, {j})"
+def as_lists(values: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow array of lists."""
+    n, width = values.shape
+    return pa.ListArray.from_arrays(np.arange(0, (n + 1) * width, width, dtype=np.int32) if width else np.zeros(n + 1, np.int32), values.ravel())
 
 
-def squared_distance_sql(features: str, point: Sequence[float]) -> str:
-    """SQL text of the squared distance from array column ``features`` to ``point``."""
-    terms = []
-    for j, p in enumerate(point):
-        diff = f"({element_sql(features, j)} - {double_sql(p)})"
-        terms.append(f"({diff} * {diff})")
-    return "(" + " + ".join(terms) + ")"
+def squared_distances(rows: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Squared distances of every row to every point, from the differences themselves."""
+    out = np.empty((len(rows), len(points)))
+    for i, point in enumerate(points):
+        out[:, i] = ((rows - point) ** 2).sum(axis=1)
+    return out
 
 
 def squared_distance_to(features: str, point: Sequence[float]) -> Column:
     """Squared Euclidean distance from array column ``features`` to a fixed point."""
-    return F.expr(squared_distance_sql(features, point))
+    return nearest_point(features, [point])["sq_dist"]
 
 
-def distances_to(features: str, points: Sequence[Sequence[float]]) -> Column:
-    """ARRAY of squared distances from ``features`` to each point, in order."""
-    return F.expr("array(" + ", ".join(squared_distance_sql(features, p) for p in points) + ")")
+def nearest_point(features: str, points: Sequence[Sequence[float]]) -> Column:
+    """STRUCT of cluster, the index of the nearest point (the lowest on a tie), and sq_dist."""
+    held = np.array(points, np.float64)
 
+    @F.arrow_udf("cluster int, sq_dist double")
+    def nearest(column: pa.Array) -> pa.Array:
+        distances = squared_distances(matrix(column, held.shape[1]), held)
+        best = np.argmin(distances, axis=1)
+        found = distances[np.arange(len(best)), best]
+        return pa.StructArray.from_arrays([pa.array(best, pa.int32()), pa.array(found, mask=np.isnan(found))], ["cluster", "sq_dist"])
 
-def argmin(dists: str) -> tuple[Column, Column]:
-    """Index and value of the smallest element of array column ``dists``.
+    return nearest(F.col(features))
 
-    The lowest index wins a tie.
-    """
-    d = quote(dists)
-    best = F.expr(f"array_min({d})")
-    idx = F.expr(f"CAST(array_position({d}, array_min({d})) - 1 AS INT)")
-    return idx, best
 
+def lookup(key: str, values: Mapping[int, float | int], cast: str) -> Column:
+    """The value of an integer key, null for unknown keys.
 
-def case_sql(key: str, values: Mapping[int, str], cast: str) -> str:
-    """SQL text of ``CASE key WHEN k THEN v ... END`` cast to ``cast``."""
+    The values travel in two strings, which the optimizer turns into one map.
+    """
     if not values:
-        return f"CAST(NULL AS {cast})"
-    branches = " ".join(f"WHEN {int(k)} THEN {v}" for k, v in sorted(values.items()))
-    return f"CAST(CASE {key} {branches} END AS {cast})"
-
-
-def has_bad_element(features: Column) -> Column:
-    """True when the array holds a null or a NaN element."""
-    return F.exists(features, lambda x: x.isNull() | F.isnan(x))
+        return F.lit(None).cast(cast)
+    keys, held = (F.split(F.lit(",".join(map(repr, x))), ",") for x in zip(*sorted(values.items()), strict=True))
+    return F.try_element_at(F.map_from_arrays(keys.cast("array<bigint>"), held.cast(f"array<{cast}>")), F.col(key).cast("bigint"))
 
 
 def invalid_vector_reason(features: Column, dim: int) -> Column:

@@ -2,9 +2,9 @@
 
 Centres are k vectors of d values; each Lloyd round is one pass over the
 (persisted) points: a map-only nearest-centre projection and a per-cluster
-partial aggregate of k rows, collected and written into the next round as
-literals.  The plan of every round is therefore the same short scan, so
-lineage does not grow with the number of rounds.
+partial aggregate of k rows, collected and handed to the next round as data.
+The plan of every round is the same short scan for any k and d, and lineage does
+not grow with the number of rounds.
 """
 
 from __future__ import annotations
@@ -13,16 +13,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from centrum.functions.vectors import argmin, distances_to, element_sql, is_finite_point
-from centrum.operators.sampling import collect_bounded
-
-# Centres are written into expressions as literals; k * d beyond this bound
-# would bloat the plan and the generated code.
-MAX_CENTER_VALUES = 200_000
+from centrum.functions.vectors import is_finite_point, nearest_point
 
 CENTERS_SCHEMA = T.StructType([
     T.StructField("cluster", T.IntegerType(), False),
@@ -43,8 +40,6 @@ def _check_centers(centers: Sequence[Sequence[float]], dim: int) -> list[list[fl
         if not is_finite_point(c):
             raise ValueError("centres must hold finite values")
         out.append(c)
-    if len(out) * dim > MAX_CENTER_VALUES:
-        raise ValueError(f"{len(out)} centres of {dim} values exceed {MAX_CENTER_VALUES} values")
     return out
 
 
@@ -56,9 +51,8 @@ def assign_nearest(
     Existing ``cluster`` and ``sq_dist`` columns are replaced.
     """
     centers = _check_centers(centers, dim)
-    idx, best = argmin("_dists")
-    with_dists = df.drop("cluster", "sq_dist").select("*", distances_to(features, centers).alias("_dists"))
-    return with_dists.select("*", idx.alias("cluster"), best.alias("sq_dist")).drop("_dists")
+    found = df.drop("cluster", "sq_dist").select("*", nearest_point(features, centers).alias("_nearest"))
+    return found.select("*", "_nearest.cluster", "_nearest.sq_dist").drop("_nearest")
 
 
 def label_nearest(
@@ -66,9 +60,7 @@ def label_nearest(
 ) -> DataFrame:
     """The input columns plus ``label``, the nearest centre index (replacing any ``label``)."""
     centers = _check_centers(centers, dim)
-    idx, _ = argmin("_dists")
-    with_dists = df.drop(label).select("*", distances_to(features, centers).alias("_dists"))
-    return with_dists.select("*", idx.alias(label)).drop("_dists")
+    return df.drop(label).select("*", nearest_point(features, centers)["cluster"].alias(label))
 
 
 @dataclass(frozen=True)
@@ -93,11 +85,10 @@ class KMeansResult:
         return spark.createDataFrame(rows, CENTERS_SCHEMA)
 
 
-def _cluster_means(assigned: DataFrame, dim: int, k: int, features: str) -> dict[int, list[float]]:
-    means = [F.expr(f"avg({element_sql(features, j)})").alias(f"_m{j}") for j in range(dim)]
-    stats = assigned.groupBy("cluster").agg(*means)
-    rows = collect_bounded(stats, k, "clusters")
-    return {int(r["cluster"]): [float(r[f"_m{j}"]) for j in range(dim)] for r in rows}
+def _cluster_means(assigned: DataFrame, features: str) -> dict[int, list[float]]:
+    mean = Summarizer.mean(array_to_vector(F.col(features)))
+    rows = assigned.groupBy("cluster").agg(mean.alias("mean")).collect()
+    return {int(r["cluster"]): [float(v) for v in r["mean"]] for r in rows}
 
 
 def evaluate_centers(
@@ -106,11 +97,7 @@ def evaluate_centers(
     """Sizes and costs of the points nearest to each centre (one pass)."""
     centers = _check_centers(centers, dim)
     assigned = assign_nearest(df.select(features), centers, dim, features)
-    rows = collect_bounded(
-        assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("sq_dist").alias("cost")),
-        len(centers),
-        "clusters",
-    )
+    rows = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("sq_dist").alias("cost")).collect()
     sizes = [0] * len(centers)
     costs = [0.0] * len(centers)
     for r in rows:
@@ -132,7 +119,7 @@ def lloyd_kmeans(
         raise ValueError(f"iterations must be positive, got {iterations}")
     centers = _check_centers(start, dim)
     for _ in range(iterations):
-        means = _cluster_means(assign_nearest(df.select(features), centers, dim, features), dim, len(centers), features)
+        means = _cluster_means(assign_nearest(df.select(features), centers, dim, features), features)
         centers = [means.get(j, c) for j, c in enumerate(centers)]
     return evaluate_centers(df, centers, dim, features)
 
@@ -146,7 +133,6 @@ def mllib_kmeans(
     values.  Sizes and costs are recomputed with the lowest-index tie rule.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
 
     if k < 2:
         raise ValueError(f"k must be at least 2, got {k}")

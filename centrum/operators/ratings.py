@@ -6,10 +6,10 @@ included, and ids are compared as exact strings.
 
 Plan shape: the per-user mean is a grouped aggregate (partial aggregation on
 the map side, so one user holding a large share of the rows never sits in a
-single task), joined back to the rows on the user key.  With adaptive query
-execution the join becomes a broadcast join when the measured means are small
-and otherwise splits a skewed user partition; the product maximum is again a
-partial aggregate, and the top T is a ``TakeOrderedAndProject`` with no global
+single task).  The means are written to a work table and joined back on the user
+key: adaptive execution can split the partition of a user with very many rows
+only if both sides of the join come straight from an exchange, and a small table
+is broadcast instead.  The product maximum is again a partial aggregate, and the top T is a ``TakeOrderedAndProject`` with no global
 sort.
 """
 
@@ -18,6 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from centrum.session import work_path
+from centrum.sources.sinks import replace_and_read
+
 
 def usable_ratings(df: DataFrame, user: str = "user_id", rating: str = "rating") -> DataFrame:
     """Rows whose user and rating are both non-null."""
@@ -60,7 +63,8 @@ def normalized_ratings(
     partitions before the join; the means read the scan directly.
     """
     rows = usable_ratings(df, user, rating)
-    means = rows.groupBy(user).agg(F.avg(rating).alias("_user_mean"))
+    path = work_path(df.sparkSession, "user_means")
+    means = replace_and_read(df.sparkSession, rows.groupBy(user).agg(F.avg(rating).alias("_user_mean")), path)
     if partitions is not None:
         if partitions < 1:
             raise ValueError(f"partitions must be positive, got {partitions}")

@@ -14,36 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centrum.functions.draws import hash_draw
-from centrum.functions.vectors import case_sql, double_sql, quote
-
-# Upper bound on distinct labels whose per-cluster values are shipped to tasks
-# as literals.  Scoring a point against every cluster costs O(k * d) anyway.
-MAX_CLUSTERS = 10_000
-
+from centrum.functions.vectors import lookup
 
 def cluster_sizes(df: DataFrame, cluster: str = "cluster") -> DataFrame:
     """One row per label: cluster, cluster_size."""
     return df.groupBy(cluster).agg(F.count(F.lit(1)).alias("cluster_size"))
 
 
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect at most ``max_rows`` rows, failing loudly beyond the bound."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} {what}; too many to score against every point")
-    return rows
-
-
-def collect_sizes(df: DataFrame, cluster: str = "cluster", max_clusters: int = MAX_CLUSTERS) -> dict[int, int]:
-    """Cluster sizes as a dict (bounded by ``max_clusters``)."""
-    rows = collect_bounded(cluster_sizes(df, cluster), max_clusters, "clusters")
-    return {int(r[0]): int(r[1]) for r in rows}
-
-
-def label_lookup(label: str, values: dict[int, float | int], cast: str) -> Column:
-    """A CASE on label column ``label`` returning the literal value of each known label."""
-    texts = {k: (double_sql(v) if cast == "DOUBLE" else str(int(v))) for k, v in values.items()}
-    return F.expr(case_sql(quote(label), texts, cast))
+def collect_sizes(df: DataFrame, cluster: str = "cluster") -> dict[int, int]:
+    """Cluster sizes as a dict; the driver receives one row per cluster."""
+    return {int(r[0]): int(r[1]) for r in cluster_sizes(df, cluster).collect()}
 
 
 @dataclass(frozen=True)
@@ -65,10 +45,10 @@ class SampleDesign:
         return float(min(self.t, self.sizes[label]))
 
     def p_column(self, label: str) -> Column:
-        return label_lookup(label, {c: self.probability(c) for c in self.sizes}, "DOUBLE")
+        return lookup(label, {c: self.probability(c) for c in self.sizes}, "DOUBLE")
 
     def size_column(self, label: str) -> Column:
-        return label_lookup(label, self.sizes, "BIGINT")
+        return lookup(label, self.sizes, "BIGINT")
 
     def draw(self, id_col: str) -> Column:
         return hash_draw(self.seed, F.col(id_col))
@@ -77,13 +57,11 @@ class SampleDesign:
         return self.draw(id_col) <= self.p_column(label)
 
 
-def design_sample(
-    df: DataFrame, t: float, seed: int = 42, cluster: str = "cluster", max_clusters: int = MAX_CLUSTERS
-) -> SampleDesign:
+def design_sample(df: DataFrame, t: float, seed: int = 42, cluster: str = "cluster") -> SampleDesign:
     """Measure the cluster sizes and fix the sample design for ``t`` and ``seed``."""
     if not t > 0:
         raise ValueError(f"t must be positive, got {t}")
-    return SampleDesign(collect_sizes(df, cluster, max_clusters), float(t), int(seed))
+    return SampleDesign(collect_sizes(df, cluster), float(t), int(seed))
 
 
 def sampling_rates(

@@ -7,9 +7,9 @@ SSE_c = sum over y in S_c of |y - mu_c|^2:
 
 so every distance sum needs only k rows of statistics instead of a join of
 points against points.  The statistics are one grouped aggregate (partial
-aggregation per task, k rows out), collected under a row cap and written into
-the scoring expression as literals: scoring is then a map-only projection of
-O(k * d) scalar arithmetic per point, inside whole-stage code generation.
+aggregation per task, k rows out).  They go to the tasks as arrays, and scoring
+is a map-only pass over whole batches of points, O(k * d) arithmetic each, with
+a plan that is the same for any k and d.
 
 With D(x, c) and a divisor w_c per cluster, for x labelled i:
     a = D(x, i) / w_i,   b = min over c != i of D(x, c) / w_c,
@@ -28,16 +28,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centrum.functions.vectors import case_sql, double_sql, element_sql, quote, squared_distance_sql
-from centrum.operators.sampling import (
-    MAX_CLUSTERS,
-    SampleDesign,
-    collect_bounded,
-    stratified_sample,
-)
+from centrum.functions.vectors import as_lists, lookup, matrix, squared_distances
+from centrum.operators.sampling import SampleDesign, stratified_sample
 
 
 @dataclass(frozen=True)
@@ -54,26 +53,20 @@ class ClusterStats:
 
 
 def statistics_frame(df: DataFrame, dim: int, cluster: str = "cluster", features: str = "features") -> DataFrame:
-    """One row per label: cluster, n, centroid ARRAY<DOUBLE>, sse."""
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.expr(f"avg({element_sql(features, j)})").alias(f"_m{j}") for j in range(dim)]
-    aggs += [F.expr(f"var_pop({element_sql(features, j)})").alias(f"_v{j}") for j in range(dim)]
-    grouped = df.groupBy(F.col(cluster).alias("cluster")).agg(*aggs)
-    spread = " + ".join(f"_v{j}" for j in range(dim))
-    centroid = "array(" + ", ".join(f"_m{j}" for j in range(dim)) + ")"
-    return grouped.select(
-        "cluster",
-        "n",
-        F.expr(centroid).alias("centroid"),
-        F.expr(f"n * ({spread})").alias("sse"),
+    """One row per label: cluster, n, centroid ARRAY<DOUBLE>, sse.
+
+    Points are ``dim`` values long.  One mergeable summary per label holds all dimensions.
+    """
+    summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(F.col(features)))
+    spread = F.aggregate(vector_to_array("_s.variance"), F.lit(0.0), lambda total, v: total + v)
+    return df.groupBy(F.col(cluster).alias("cluster")).agg(summary.alias("_s")).select(
+        "cluster", F.col("_s.count").alias("n"), vector_to_array("_s.mean").alias("centroid"), ((F.col("_s.count") - 1) * spread).alias("sse")
     )
 
 
-def collect_statistics(
-    df: DataFrame, dim: int, cluster: str = "cluster", features: str = "features", max_clusters: int = MAX_CLUSTERS
-) -> ClusterStats:
-    """Per-cluster statistics on the driver (at most ``max_clusters`` rows)."""
-    rows = collect_bounded(statistics_frame(df, dim, cluster, features), max_clusters, "clusters")
+def collect_statistics(df: DataFrame, dim: int, cluster: str = "cluster", features: str = "features") -> ClusterStats:
+    """Per-cluster statistics on the driver, one row per cluster."""
+    rows = statistics_frame(df, dim, cluster, features).collect()
     return ClusterStats(
         counts={int(r["cluster"]): int(r["n"]) for r in rows},
         centroids={int(r["cluster"]): tuple(float(v) for v in r["centroid"]) for r in rows},
@@ -81,43 +74,44 @@ def collect_statistics(
     )
 
 
-def distance_sums(features: str, stats: ClusterStats, labels: list[int]) -> Column:
+def distance_sums(features: str, stats: ClusterStats, labels: list[int], dim: int) -> Column:
     """ARRAY of D(x, c) for each label in ``labels``; 0 for labels absent from ``stats``."""
-    sums = []
-    for c in labels:
-        if c in stats.counts:
-            sq = squared_distance_sql(features, stats.centroids[c])
-            sums.append(f"({double_sql(stats.counts[c])} * {sq} + {double_sql(stats.sse[c])})")
-        else:
-            sums.append("0.0D")
-    return F.expr("array(" + ", ".join(sums) + ")")
+    centroids = np.array([stats.centroids.get(c, (0.0,) * dim) for c in labels]).reshape(len(labels), dim)
+    counts, sse = (np.array([x.get(c, 0) for c in labels], np.float64) for x in (stats.counts, stats.sse))
+
+    @F.arrow_udf("array<double>")
+    def sums(column: pa.Array) -> pa.Array:
+        return as_lists(counts * squared_distances(matrix(column, dim), centroids) + sse)
+
+    return sums(F.col(features))
 
 
 def _with_sums(df: DataFrame, dim: int, stats: ClusterStats, labels: list[int], cluster: str, features: str) -> DataFrame:
-    own = case_sql(quote(cluster), {c: str(i) for i, c in enumerate(labels)}, "INT")
-    return df.select("*", distance_sums(features, stats, labels).alias("_D"), F.expr(own).alias("_own"))
+    own = lookup(cluster, {c: i for i, c in enumerate(labels)}, "int")
+    return df.select("*", distance_sums(features, stats, labels, dim).alias("_D"), own.alias("_own"))
 
 
 def silhouette_terms(sums: str, own: str, weights: list[float | None]) -> tuple[Column, Column, Column]:
     """(a, b, s) from the distance-sum array column, the own-position column
     and per-position divisors.  Positions whose divisor is None take no part.
     """
-    active = [i for i, w in enumerate(weights) if w is not None]
-    scaled = {i: f"({quote(sums)}[{i}] / {double_sql(weights[i])})" for i in active}
-    a = case_sql(quote(own), {i: scaled[i] for i in active}, "DOUBLE")
-    others = [f"CASE WHEN {quote(own)} != {i} THEN {scaled[i]} END" for i in active]
-    if len(others) >= 2:
-        b = "least(" + ", ".join(others) + ")"
-    elif len(others) == 1:
-        b = others[0]
-    else:
-        b = "CAST(NULL AS DOUBLE)"
-    s = (
-        f"CASE WHEN ({b}) IS NULL OR ({a}) IS NULL THEN CAST(NULL AS DOUBLE) "
-        f"WHEN ({a}) = 0 AND ({b}) = 0 THEN 0.0D "
-        f"ELSE (({b}) - ({a})) / greatest({a}, {b}) END"
-    )
-    return F.expr(a), F.expr(b), F.expr(s)
+    divisors = np.array([np.nan if w is None else w for w in weights], np.float64)
+
+    @F.arrow_udf("a double, b double, s double")
+    def terms(column: pa.Array, position: pa.Array) -> pa.Array:
+        scaled = matrix(column, len(divisors)) / divisors
+        at = np.nan_to_num(position.to_numpy(zero_copy_only=False).astype(np.float64), nan=-1).astype(np.int64)
+        rows = np.flatnonzero(at >= 0)
+        a = np.full(len(at), np.nan)
+        a[rows] = scaled[rows, at[rows]]
+        scaled[rows, at[rows]] = np.nan
+        b = np.fmin.reduce(scaled, axis=1, initial=np.nan)
+        largest = np.maximum(a, b)
+        s = np.where(largest == 0, 0.0, (b - a) / np.where(largest == 0, 1.0, largest))
+        return pa.StructArray.from_arrays([pa.array(x, mask=np.isnan(x)) for x in (a, b, s)], ["a", "b", "s"])
+
+    found = terms(F.col(sums), F.col(own))
+    return found["a"], found["b"], found["s"]
 
 
 def exact_silhouette_points(

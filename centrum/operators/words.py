@@ -50,14 +50,13 @@ def tokens(df: DataFrame, id_col: str = "post_id", body: str = "body") -> DataFr
 def term_counts(df: DataFrame, id_col: str = "post_id", body: str = "body") -> DataFrame:
     """Per (document, word): n, occurrences of the word in the document.
 
-    Rows sharing a document id are copies of one document and count once.  The
-    de-duplication shuffles on the id, and the (id, word) count then runs in
-    the same partitions without a second exchange.
+    Rows sharing a document id are copies of one document and count once: words
+    are counted in each row, and of equal copies one count is taken.  Only words
+    are shuffled, never bodies.
     """
-    docs = df.where(F.col(body).isNotNull()).dropDuplicates([id_col])
-    return words(docs, body, keep=(id_col,)).groupBy(id_col, "word").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    rows = df.select(id_col, body, F.monotonically_increasing_id().alias("_row"))
+    per_row = words(rows, body, keep=(id_col, "_row")).groupBy(id_col, "_row", "word").agg(F.count(F.lit(1)).alias("n"))
+    return per_row.groupBy(id_col, "word").agg(F.max("n").alias("n"))
 
 
 def word_count(
@@ -75,8 +74,8 @@ def word_count(
       * 'direct': one grouped count.
       * 'salted': sum per (salt, word) with salt = hash(id, word) mod buckets,
         then per word.  Needs ``id_col``.
-      * 'random_buckets': as 'salted' with the first-level key drawn by
-        ``rand(seed)``.
+      * 'random_buckets': as 'salted' with the first-level key drawn by a hash
+        of the seed, the line and the word's place, which a retried task repeats.
       * 'partition_local': sum within each input partition, then per word;
         ``num_partitions`` optionally spreads the input first.
     All strategies return the same table.
@@ -97,8 +96,10 @@ def word_count(
         occ = words(df, body, keep=(id_col,))
         salt = F.pmod(F.xxhash64(F.col(id_col), F.col("word")), F.lit(buckets))
     elif strategy == "random_buckets":
-        occ = words(df, body)
-        salt = F.floor(F.rand(seed) * buckets)
+        drawn = F.xxhash64(F.lit(seed), F.col("line"), F.col("word_idx"))
+        split = lines(df, body).select("line", F.posexplode(line_words(F.col("line"))).alias("word_idx", "word"))
+        occ = split.select(F.pmod(drawn, F.lit(buckets)).alias("_drawn"), "word")
+        salt = F.col("_drawn")
     else:
         occ = words(df, body)
         salt = F.spark_partition_id()

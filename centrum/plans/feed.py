@@ -13,6 +13,7 @@ from centrum.operators import ratings as R
 from centrum.session import work_path
 from centrum.sources.sinks import LedgeredAppends, replace_and_read
 from centrum.sources.tables import read_named
+from centrum.sources.text_files import read_lines
 
 FEED_RATINGS = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -93,3 +94,22 @@ def top_products_from_feed(
     store = load_feed(spark, read_named(spark, folder, "rating_lines"), target)
     top = R.top_products(store.ratings(), n)
     return replace_and_read(spark, top, f"{target}/top_products")
+
+
+def top_products_from_files(
+    spark: SparkSession, path: str, n: int = 10, partitions: int | None = None, target: str | None = None
+) -> DataFrame:
+    """Top ``n`` products over the rating lines of the text files under ``path``.
+
+    A byte-order mark before a line is ignored.  Invalid lines go to
+    ``<target>/rejects`` with a reason, the result to ``<target>/top_products``.
+    ``partitions``, if given, spreads the ratings over that many partitions.
+    """
+    if n < 1 or (partitions is not None and partitions < 1):
+        raise ValueError(f"n and partitions must be positive, got {n} and {partitions}")
+    target = target or work_path(spark, "file_top_products")
+    lines = read_lines(spark, path).select(F.regexp_replace("text", "^\uFEFF", "").alias("line"))
+    classified = FD.classify_feed_lines(lines)
+    classified.where("reason is not null").select("line", "reason").write.parquet(f"{target}/rejects")
+    ratings = classified.where("reason is null").select("product_id", "user_id", "rating")
+    return replace_and_read(spark, R.top_products(ratings, n, partitions=partitions), f"{target}/top_products")

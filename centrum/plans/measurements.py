@@ -18,7 +18,7 @@ from centrum.operators import kmeans as KM
 from centrum.operators import points as P
 from centrum.operators import sampling as S
 from centrum.operators import silhouette as SH
-from centrum.session import spread, work_path
+from centrum.session import work_path
 from centrum.sources.sinks import replace_and_read, write_table
 from centrum.sources.tables import read_named
 
@@ -31,7 +31,7 @@ def measurements_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def points(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(P.measurement_points(measurements_table(spark, folder)))
+    return P.measurement_points(measurements_table(spark, folder))
 
 
 def invalid_measurements(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def squared_distance(spark: SparkSession, folder: str, q: Sequence[float] | None
     """Squared distance from every valid vector to ``q`` (default: the lowest-id valid vector)."""
     pts = points(spark, folder)
     if q is None:
-        q = P.lowest_id_points(pts, ID, 1)[0]
+        q = next(iter(P.lowest_id_points(pts, ID, 1)), [0.0] * DIM)
     dist = squared_distance_to("features", q)
     return pts.select(ID, dist.alias("sq_dist"))
 

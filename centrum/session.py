@@ -18,12 +18,6 @@ RECOMMENDED_CONF = {
 }
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the recommended runtime settings on an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session for checkpoints and work tables.
 
@@ -63,16 +57,3 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-
-
-def spread(df):
-    """Repartition round-robin when a scan yields fewer partitions than the cores.
-
-    Small inputs stored as a single row group arrive as one partition, which
-    would run the per-row work in one task; large inputs already arrive in
-    many partitions and are left untouched.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

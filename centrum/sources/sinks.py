@@ -143,5 +143,6 @@ class LedgeredAppends:
         if loaded is None or not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         runs = loaded.select("run").distinct()
-        rows = self.spark.read.parquet(path)
+        stored = T.StructType([*schema.fields, T.StructField("run", T.StringType())])
+        rows = self.spark.read.schema(stored).parquet(path)
         return rows.join(runs, on="run", how="left_semi").select(*[f.name for f in schema.fields])

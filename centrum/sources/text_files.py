@@ -1,8 +1,8 @@
 """Readers for headerless, unquoted text inputs, one record per line.
 
 Lines end in LF, CR LF or a lone CR; compressed files (such as gzip) are
-decompressed by the text source.  Casts run in ANSI mode, so a field that is
-not a number fails the job instead of turning into a null.
+decompressed by the text source.  A field that is not a number fails the job,
+whether or not the session casts in ANSI mode.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from centrum.functions.numbers import required_integer, required_number
+
 
 def read_lines(spark: SparkSession, path: str, num_partitions: int | None = None) -> DataFrame:
     """One row per line of the text files under ``path``: text.
@@ -26,7 +28,7 @@ def read_lines(spark: SparkSession, path: str, num_partitions: int | None = None
     return lines
 
 
-def read_labeled_points(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def read_labeled_points(spark: SparkSession, path: str, sep: str = ",", num_partitions: int | None = None) -> DataFrame:
     """Lines ``x1<sep>...<sep>xd<sep>label`` as features ARRAY<DOUBLE>, cluster INT.
 
     Every field but the last is a coordinate and the last is the label; no
@@ -38,14 +40,16 @@ def read_labeled_points(spark: SparkSession, path: str, sep: str = ",") -> DataF
     checked = F.when(
         n < 2, F.raise_error(F.concat(F.lit("malformed point line: "), F.col("text")))
     ).otherwise(fields)
-    rows = read_lines(spark, path).select(checked.alias("_f"))
+    rows = read_lines(spark, path, num_partitions).select(checked.alias("_f"))
     return rows.select(
-        F.slice("_f", 1, F.size("_f") - 1).cast("array<double>").alias("features"),
-        F.element_at("_f", -1).cast("int").alias("cluster"),
+        F.transform(F.slice("_f", 1, F.size("_f") - 1), required_number).alias("features"),
+        required_integer(F.element_at("_f", -1)).alias("cluster"),
     )
 
 
-def read_points(spark: SparkSession, path: str, sep: str = " ", drop_last: bool = False) -> DataFrame:
+def read_points(
+    spark: SparkSession, path: str, sep: str = " ", drop_last: bool = False, num_partitions: int | None = None
+) -> DataFrame:
     """Lines of ``sep``-separated numbers as features ARRAY<DOUBLE>.
 
     Trailing separators are removed first.  With ``drop_last`` the last token
@@ -55,7 +59,7 @@ def read_points(spark: SparkSession, path: str, sep: str = " ", drop_last: bool
     tokens = F.split(text, _literal_regex(sep), -1)
     if drop_last:
         tokens = F.slice(tokens, 1, F.size(tokens) - 1)
-    return read_lines(spark, path).select(tokens.cast("array<double>").alias("features"))
+    return read_lines(spark, path, num_partitions).select(F.transform(tokens, required_number).alias("features"))
 
 
 def _literal_regex(sep: str) -> str:

@@ -79,8 +79,9 @@ def corpus_summary_stream(stream: DataFrame, target: str, checkpoint: str, trigg
         def combine(current: DataFrame, _keys: list[str]) -> DataFrame:
             return W.merge_word_marks(current.unionByName(W.corpus_word_marks(batch)))
 
-        if marks.merge(batch_key(batch_id), combine):
-            write_table(W.summary_from_marks(marks.read()), f"{target}/summary")
+        marks.merge(batch_key(batch_id), combine)
+        # Also after a repeated batch: the first run may have stopped before this.
+        write_table(W.summary_from_marks(marks.read()), f"{target}/summary")
 
     return _start(stream.select("body"), handle, checkpoint, trigger_once)
 
@@ -271,28 +272,36 @@ def kmeans_stream(
     With weight w and decay a, a centre c that receives n points of mean m
     becomes (a w c + n m) / (a w + n) with weight a w + n; a = 1 gives the
     running mean of all points ever assigned to it.  Without ``initial``
-    centres, the first batch's k lowest-id valid points start the model.
+    centres, the k lowest-id valid points start the model, as soon as that many
+    have arrived; until then points wait in ``<target>-waiting``.
     """
     if k < 1 or not 0 < decay <= 1:
         raise ValueError("k must be positive and decay in (0, 1]")
     spark = stream.sparkSession
     model = SnapshotTable(spark, target, CENTERS)
 
+    def waiting(valid: DataFrame, batch_id: int) -> DataFrame:
+        """All valid points up to this batch."""
+        write_table(valid.select("event_id", "features"), f"{target}-waiting/batch={batch_id}")
+        return spark.read.parquet(f"{target}-waiting").drop("batch")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = P.valid_vectors(batch, "event_id", "features", dim)
 
         def combine(current: DataFrame, _keys: list[str]) -> DataFrame:
+            points = valid
             rows = current.orderBy("cluster").collect()
             if rows:
                 centers = [list(r["center"]) for r in rows]
                 weights = [float(r["weight"]) for r in rows]
             else:
-                start = initial or P.lowest_id_points(valid, "event_id", k)
+                points = waiting(valid, batch_id) if initial is None else valid
+                start = initial or P.lowest_id_points(points, "event_id", k)
+                if len(start) < k:
+                    return current
                 centers = [list(map(float, c)) for c in start]
                 weights = [0.0] * len(centers)
-            if not centers:
-                return current
-            assigned = KM.assign_nearest(valid, centers, dim)
+            assigned = KM.assign_nearest(points, centers, dim)
             means = [F.avg(F.get(F.col("features"), j)).alias(f"_m{j}") for j in range(dim)]
             stats = {int(r["cluster"]): r for r in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), *means).collect()}
             out = []

@@ -179,10 +179,19 @@ def test_embedding_sample_sizes(spark, sf001):
     assert got == [20, 20, 19, 17, 21, 18, 22, 21, 15, 18]
 
 
-def test_collect_bound_is_enforced(spark):
-    df = frame(spark, list(range(5)), [0, 1, 2, 3, 4])
-    with pytest.raises(ValueError):
-        S.collect_sizes(df, max_clusters=3)
+def plan_size(df):
+    return len(df._jdf.queryExecution().optimizedPlan().numberedTreeString().split("\n"))
+
+
+def test_plans_do_not_grow_with_clusters(spark):
+    sizes = set()
+    for k in (2, 300):
+        df = frame(spark, [[i, i % 7, 1.0] for i in range(600)], [i % k for i in range(600)])
+        centers = [[float(i), 0.0, 0.0] for i in range(k)]
+        design = S.design_sample(df, 1, 42)
+        sizes.add((plan_size(KM.assign_nearest(df, centers, 3)), plan_size(SH.silhouette_approx(df, design, 3, "id"))))
+        assert len(SH.collect_statistics(df, 3).labels) == k
+    assert len(sizes) == 1
 
 
 def test_sweep_row_equals_independent_score(spark, sf001):
