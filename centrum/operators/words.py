@@ -170,13 +170,6 @@ def corpus_word_marks(df: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
-def merge_word_marks(marks: DataFrame) -> DataFrame:
-    """Sum word marks of several batches per word."""
-    return marks.groupBy("word").agg(
-        F.sum("_lines").cast("long").alias("_lines"), F.sum("_docs").cast("long").alias("_docs")
-    )
-
-
 def summary_from_marks(marks: DataFrame) -> DataFrame:
     """The one-row corpus summary from per-word marks."""
     totals = marks.agg(

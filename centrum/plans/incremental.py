@@ -1,20 +1,17 @@
 """Incremental jobs: merge daily batches of new rows into stored tables.
 
 A batch is the rows of one UTC calendar date (of ``posted_at`` for posts, of
-``loaded_at`` for ratings).  Each stored table is a ``SnapshotTable``: a
-merge writes a new version and records its batch keys, so merging a batch a
-second time changes nothing and a stopped run is simply run again.  A run
-may merge several pending days in one version (a catch-up); every day is
-still recorded as its own batch.
-
-The stored state is small relative to the raw rows it summarises: word
-counts, per-user (count, sum), and per (user, product) highest rating.
+``loaded_at`` for ratings).  Word counts, per-user sums and per-pair highest ratings
+are ``BatchTotals``: each day adds a table of its own partial aggregates, so a merge
+writes as much as the day holds and not as much as all days before it.  Merging a day
+a second time changes nothing, and a stopped run is simply run again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +21,7 @@ from centrum.operators import ratings as R
 from centrum.operators import words as W
 from centrum.session import work_path
 from centrum.sources.sinks import SnapshotTable
+from centrum.sources.sums import BatchTotals
 from centrum.sources.tables import read_named
 
 WORD_COUNTS = T.StructType([
@@ -51,6 +49,8 @@ TOP_PRODUCTS = T.StructType([
 
 
 MICROS_PER_DAY = 86_400_000_000
+#: Days added at a time while catching up; they don't depend on each other.
+DAYS_AT_ONCE = 8
 
 
 def utc_date(ts: str) -> F.Column:
@@ -90,29 +90,28 @@ def days_of(df: DataFrame, ts: str) -> RowsFor:
     return lambda pending: rows_of_days(df, ts, pending)
 
 
-def merge_word_counts(store: SnapshotTable, keys: Sequence[str], rows_for: RowsFor) -> list[str]:
-    """Merge the word counts of the pending batches' posts into the stored word counts."""
+def add_batches(store: BatchTotals, keys: Sequence[str], rows_for: RowsFor, summarise: Callable[[DataFrame], DataFrame]) -> list[str]:
+    """Add the summary of each batch to ``store``; returns the keys that were new."""
+    with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:
+        added = pool.map(lambda key: store.commit(key, summarise(rows_for([key]))), keys)
+        return [key for key, new in zip(keys, added, strict=True) if new]
 
-    def combine(current: DataFrame, pending: list[str]) -> DataFrame:
-        batch = W.word_count(rows_for(pending))
-        both = current.unionByName(batch)
-        return both.groupBy("word").agg(F.sum("n").cast("long").alias("n"))
 
-    return store.merge(list(keys), combine)
+def word_totals(spark: SparkSession, root: str) -> BatchTotals:
+    return BatchTotals(spark, root, WORD_COUNTS, ["word"], {"n": "sum"})
 
 
-def incremental_word_count_merge(
-    spark: SparkSession, folder: str, target: str | None = None, days_per_run: int = 31
-) -> DataFrame:
+def merge_word_counts(store: BatchTotals, keys: Sequence[str], rows_for: RowsFor) -> list[str]:
+    """Merge the word counts of the batches' posts into the stored word counts."""
+    return add_batches(store, keys, rows_for, W.word_count)
+
+
+def incremental_word_count_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge every day of posts into a stored word count table; return the final table."""
     posts = read_named(spark, folder, "posts")
-    store = SnapshotTable(spark, target or work_path(spark, "word_counts"), WORD_COUNTS)
-    days = batch_dates(posts, "posted_at")
-    for run in chunks(list(reversed(days)), days_per_run):
-        merge_word_counts(store, run, days_of(posts, "posted_at"))
-    if days:
-        merge_word_counts(store, days[:1], days_of(posts, "posted_at"))
-    return store.read()
+    store = word_totals(spark, target or work_path(spark, "word_counts"))
+    merge_word_counts(store, batch_dates(posts, "posted_at"), days_of(posts, "posted_at"))
+    return store.totals()
 
 
 # Per-user means ------------------------------------------------------------
@@ -125,50 +124,37 @@ def batch_user_sums(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_user_sums(store: SnapshotTable, keys: Sequence[str], rows_for: RowsFor) -> list[str]:
-    """Upsert per-user counts and rating sums of the pending batches' ratings."""
+def user_totals(spark: SparkSession, root: str) -> BatchTotals:
+    return BatchTotals(spark, root, USER_SUMS, ["user_id"], {"n_ratings": "sum", "sum_rating": "sum"})
 
-    def combine(current: DataFrame, pending: list[str]) -> DataFrame:
-        batch = batch_user_sums(rows_for(pending))
-        return current.unionByName(batch).groupBy("user_id").agg(
-            F.sum("n_ratings").cast("long").alias("n_ratings"), F.sum("sum_rating").alias("sum_rating")
-        )
 
-    return store.merge(list(keys), combine)
+def merge_user_sums(store: BatchTotals, keys: Sequence[str], rows_for: RowsFor) -> list[str]:
+    """Upsert per-user counts and rating sums of the batches' ratings."""
+    return add_batches(store, keys, rows_for, batch_user_sums)
 
 
 def user_means_view(sums: DataFrame) -> DataFrame:
     return sums.select("user_id", "n_ratings", (F.col("sum_rating") / F.col("n_ratings")).alias("mean_rating"))
 
 
-def incremental_user_means_upsert(
-    spark: SparkSession, folder: str, target: str | None = None, days_per_run: int = 31
-) -> DataFrame:
+def incremental_user_means_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Upsert every day of ratings into a stored per-user table; return user_id, n_ratings, mean_rating."""
     ratings = read_named(spark, folder, "ratings")
-    store = SnapshotTable(spark, target or work_path(spark, "user_means"), USER_SUMS)
-    days = batch_dates(ratings, "loaded_at")
-    for run in chunks(days, days_per_run):
-        merge_user_sums(store, run, days_of(ratings, "loaded_at"))
-    if days:
-        merge_user_sums(store, days[-1:], days_of(ratings, "loaded_at"))
-    return user_means_view(store.read())
+    store = user_totals(spark, target or work_path(spark, "user_means"))
+    merge_user_sums(store, batch_dates(ratings, "loaded_at"), days_of(ratings, "loaded_at"))
+    return user_means_view(store.totals())
 
 
 # Top products --------------------------------------------------------------
 
 
-def merge_pair_max(store: SnapshotTable, keys: Sequence[str], rows_for: RowsFor) -> list[str]:
-    """Merge the highest rating per (user, product) of the pending batches' ratings."""
+def pair_maxima(spark: SparkSession, root: str) -> BatchTotals:
+    return BatchTotals(spark, root, PAIR_MAX, ["user_id", "product_id"], {"max_rating": "max"})
 
-    def combine(current: DataFrame, pending: list[str]) -> DataFrame:
-        usable = R.usable_ratings(rows_for(pending))
-        batch = usable.groupBy("user_id", "product_id").agg(F.max("rating").alias("max_rating"))
-        return current.unionByName(batch).groupBy("user_id", "product_id").agg(
-            F.max("max_rating").alias("max_rating")
-        )
 
-    return store.merge(list(keys), combine)
+def merge_pair_max(store: BatchTotals, keys: Sequence[str], rows_for: RowsFor) -> list[str]:
+    """Merge the highest rating per (user, product) of the batches' ratings."""
+    return add_batches(store, keys, rows_for, lambda rows: R.usable_ratings(rows).withColumnRenamed("rating", "max_rating"))
 
 
 def top_from_state(pairs: DataFrame, users: DataFrame, n: int) -> DataFrame:
@@ -176,7 +162,7 @@ def top_from_state(pairs: DataFrame, users: DataFrame, n: int) -> DataFrame:
 
     A product's score, the maximum over its rows of rating minus the user's
     mean, equals the maximum over its (user, product) pairs of the pair's
-    highest rating minus the user's mean.
+    highest rating minus the user's mean.  ``pairs`` may hold a pair several times.
     """
     means = users.select("user_id", (F.col("sum_rating") / F.col("n_ratings")).alias("_mean"))
     scored = pairs.join(means, on="user_id", how="inner").select(
@@ -188,28 +174,29 @@ def top_from_state(pairs: DataFrame, users: DataFrame, n: int) -> DataFrame:
 
 
 def refresh_top_products(
-    pairs: SnapshotTable, users: SnapshotTable, top: SnapshotTable, keys: Sequence[str], rows_for: RowsFor, n: int
+    pairs: BatchTotals, users: BatchTotals, top: SnapshotTable, keys: Sequence[str], rows_for: RowsFor, n: int
 ) -> None:
     """Merge the pending batches into the state tables, then replace the stored top-n table."""
     merge_pair_max(pairs, keys, rows_for)
     merge_user_sums(users, keys, rows_for)
-    top.merge(list(keys), lambda _current, _keys: top_from_state(pairs.read(), users.read(), n))
+    top.merge(list(keys), lambda _current, _keys: top_from_state(pairs.partials(), users.totals(), n))
 
 
 def incremental_top_products(
-    spark: SparkSession, folder: str, n: int = 10, target: str | None = None, days_per_run: int = 31
+    spark: SparkSession, folder: str, n: int = 10, target: str | None = None, days_per_refresh: int = 31
 ) -> DataFrame:
-    """Refresh the stored top-n products as every day of ratings is merged; return the final table."""
+    """Merge every day of ratings and keep the stored top-n products current; return the final table.
+
+    Every day is a batch of its own.  While catching up, the top-n table is refreshed
+    after each ``days_per_refresh`` days; 1 refreshes it after every day.
+    """
     if n < 1:
         raise ValueError(f"n must be positive, got {n}")
     target = target or work_path(spark, "top_products_state")
     ratings = read_named(spark, folder, "ratings")
-    pairs = SnapshotTable(spark, f"{target}/pairs", PAIR_MAX)
-    users = SnapshotTable(spark, f"{target}/users", USER_SUMS)
+    pairs, users = pair_maxima(spark, f"{target}/pairs"), user_totals(spark, f"{target}/users")
     top = SnapshotTable(spark, f"{target}/top", TOP_PRODUCTS)
     days = batch_dates(ratings, "loaded_at")
-    for run in chunks(days, days_per_run):
+    for run in chunks(days, days_per_refresh):
         refresh_top_products(pairs, users, top, run, days_of(ratings, "loaded_at"), n)
-    if days:
-        refresh_top_products(pairs, users, top, days[:1], days_of(ratings, "loaded_at"), n)
     return top.read()

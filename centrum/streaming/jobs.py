@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +24,9 @@ from centrum.operators import silhouette as SH
 from centrum.operators import words as W
 from centrum.plans import incremental as INC
 from centrum.sources.sinks import SnapshotTable, write_table
+from centrum.sources.sums import BatchTotals
+
+COMPACT_EVERY = 50
 
 WORD_MARKS = T.StructType([
     T.StructField("word", T.StringType()),
@@ -46,12 +49,26 @@ CENTERS = T.StructType([
 
 
 def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger_once: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    def handle_once_read(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(handle_once_read).option("checkpointLocation", checkpoint)
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def compact_now_and_then(batch_id: int, *stores: BatchTotals) -> None:
+    """Fold the batches' partial tables into one after every ``COMPACT_EVERY`` batches."""
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        for store in stores:
+            store.compact()
+
+
 def batch_key(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
@@ -62,32 +79,35 @@ def batch_key(batch_id: int) -> str:
 def word_count_stream(stream: DataFrame, target: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Keep ``target`` (word, n) equal to the word counts of all posts seen so far."""
     spark = stream.sparkSession
-    store = SnapshotTable(spark, target, INC.WORD_COUNTS)
+    store = INC.word_totals(spark, target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         INC.merge_word_counts(store, [batch_key(batch_id)], lambda _keys: batch)
+        compact_now_and_then(batch_id, store)
 
     return _start(stream.select("body"), handle, checkpoint, trigger_once)
 
 
+def word_marks(spark: SparkSession, target: str) -> BatchTotals:
+    return BatchTotals(spark, f"{target}/marks", WORD_MARKS, ["word"], {"_lines": "sum", "_docs": "sum"})
+
+
 def corpus_summary_stream(stream: DataFrame, target: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Keep per-word line/document marks of all posts seen; the summary derives from them."""
     spark = stream.sparkSession
-    marks = SnapshotTable(spark, f"{target}/marks", WORD_MARKS)
+    marks = word_marks(spark, target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        def combine(current: DataFrame, _keys: list[str]) -> DataFrame:
-            return W.merge_word_marks(current.unionByName(W.corpus_word_marks(batch)))
-
-        marks.merge(batch_key(batch_id), combine)
+        marks.commit(batch_key(batch_id), W.corpus_word_marks(batch))
+        compact_now_and_then(batch_id, marks)
         # Also after a repeated batch: the first run may have stopped before this.
-        write_table(W.summary_from_marks(marks.read()), f"{target}/summary")
+        write_table(W.summary_from_marks(marks.totals()), f"{target}/summary")
 
     return _start(stream.select("body"), handle, checkpoint, trigger_once)
 
 
 def read_corpus_summary(spark, target: str) -> DataFrame:
-    return W.summary_from_marks(SnapshotTable(spark, f"{target}/marks", WORD_MARKS).read())
+    return W.summary_from_marks(word_marks(spark, target).totals())
 
 
 # Ratings -------------------------------------------------------------------
@@ -105,39 +125,36 @@ def top_products_stream(
     if n < 1:
         raise ValueError(f"n must be positive, got {n}")
     spark = stream.sparkSession
-    pairs = SnapshotTable(spark, f"{target}/pairs", INC.PAIR_MAX)
-    users = SnapshotTable(spark, f"{target}/users", INC.USER_SUMS)
+    pairs, users = INC.pair_maxima(spark, f"{target}/pairs"), INC.user_totals(spark, f"{target}/users")
     top = SnapshotTable(spark, f"{target}/top", INC.TOP_PRODUCTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         INC.refresh_top_products(pairs, users, top, [batch_key(batch_id)], lambda _keys: batch, n)
+        compact_now_and_then(batch_id, pairs, users)
 
     usable = R.usable_ratings(stream).select("product_id", "user_id", "rating")
     return _start(usable, handle, checkpoint, trigger_once)
 
 
+def user_product_totals(spark: SparkSession, target: str) -> BatchTotals:
+    return BatchTotals(spark, target, USER_PRODUCT, ["user_id", "product_id"], {"n_ratings": "sum", "sum_rating": "sum"})
+
+
 def user_means_stream(stream: DataFrame, target: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Keep per (user, product) counts and sums; per-user means and products derive from them."""
     spark = stream.sparkSession
-    store = SnapshotTable(spark, target, USER_PRODUCT)
+    store = user_product_totals(spark, target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        def combine(current: DataFrame, _keys: list[str]) -> DataFrame:
-            fresh = batch.groupBy("user_id", "product_id").agg(
-                F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating")
-            )
-            return current.unionByName(fresh).groupBy("user_id", "product_id").agg(
-                F.sum("n_ratings").cast("long").alias("n_ratings"), F.sum("sum_rating").alias("sum_rating")
-            )
-
-        store.merge(batch_key(batch_id), combine)
+        store.commit(batch_key(batch_id), batch.select("user_id", "product_id", F.lit(1).alias("n_ratings"), F.col("rating").alias("sum_rating")))
+        compact_now_and_then(batch_id, store)
 
     usable = R.usable_ratings(stream).select("product_id", "user_id", "rating")
     return _start(usable, handle, checkpoint, trigger_once)
 
 
 def read_user_means(spark, target: str) -> DataFrame:
-    pairs = SnapshotTable(spark, target, USER_PRODUCT).read()
+    pairs = user_product_totals(spark, target).totals()
     per_user = pairs.groupBy("user_id").agg(
         F.sum("n_ratings").cast("long").alias("n_ratings"),
         F.sum("sum_rating").alias("_sum"),

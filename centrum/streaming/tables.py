@@ -34,7 +34,7 @@ def _paths(spark: SparkSession, job: str) -> tuple[str, str]:
 def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
     target, checkpoint = _paths(spark, "streaming_word_count")
     run_to_end(J.word_count_stream(_stream(spark, folder, "posts"), target, checkpoint))
-    return SnapshotTable(spark, target, INC.WORD_COUNTS).read()
+    return INC.word_totals(spark, target).totals()
 
 
 def streaming_corpus_summary(spark: SparkSession, folder: str) -> DataFrame:

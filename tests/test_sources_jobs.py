@@ -92,12 +92,12 @@ def sorted_rows(df, places=9):
 
 
 def test_incremental_jobs_equal_whole_table(spark, sf0001):
-    wc = incremental.incremental_word_count_merge(spark, sf0001, target=os.path.join(scratch(), "wc"), days_per_run=40)
+    wc = incremental.incremental_word_count_merge(spark, sf0001, target=os.path.join(scratch(), "wc"))
     assert sorted_rows(wc) == sorted_rows(text.word_count_job(spark, sf0001))
-    um = incremental.incremental_user_means_upsert(spark, sf0001, target=os.path.join(scratch(), "um"), days_per_run=40)
+    um = incremental.incremental_user_means_upsert(spark, sf0001, target=os.path.join(scratch(), "um"))
     whole = ratings.user_rating_means(spark, sf0001).select("user_id", "n_ratings", "mean_rating")
     assert sorted_rows(um) == sorted_rows(whole)
-    top = incremental.incremental_top_products(spark, sf0001, target=os.path.join(scratch(), "top"), days_per_run=40)
+    top = incremental.incremental_top_products(spark, sf0001, target=os.path.join(scratch(), "top"), days_per_refresh=40)
     assert sorted_rows(top) == sorted_rows(ratings.top_products_job(spark, sf0001))
 
 
@@ -119,7 +119,7 @@ def test_streaming_word_count_survives_restart(spark, sf0001):
     first.stop()
     # a restart on the same checkpoint finds nothing new and counts nothing twice
     run_to_end(J.word_count_stream(read_table_stream(spark, source, POSTS, max_files_per_trigger=1), target, checkpoint))
-    got = SnapshotTable(spark, target, incremental.WORD_COUNTS).read()
+    got = incremental.word_totals(spark, target).totals()
     assert sorted_rows(got) == sorted_rows(W.word_count(read_named(spark, sf0001, "posts")))
 
 
@@ -131,3 +131,26 @@ def test_streaming_top_products_multi_batch(spark, sf0001):
     got = SnapshotTable(spark, os.path.join(root, "t", "top"), incremental.TOP_PRODUCTS).read()
     expected = R.top_products(read_named(spark, sf0001, "ratings"), 10)
     assert sorted_rows(got) == sorted_rows(expected)
+
+
+def test_batches_count_once_and_only_write_their_own_rows(spark):
+    store = incremental.word_totals(spark, os.path.join(scratch(), "t"))
+    day = lambda *words: spark.createDataFrame([(w, 1) for w in words], "word string, n long")
+    assert store.commit("1", day("a", "b", "a")) and not store.commit("1", day("a")) and store.commit("2/x", day("c"))
+    sizes = sorted(len(spark.read.parquet(os.path.join(store.root, "parts", "0", run)).collect()) for run in os.listdir(os.path.join(store.root, "parts", "0")))
+    assert sizes == [1, 2]
+    for _ in range(2):
+        store.compact()
+        assert sorted_rows(store.totals()) == [("a", 2), ("b", 1), ("c", 1)]
+    assert not store.commit("2/x", day("c")) and store.commit("3", day("c"))
+    assert sorted_rows(store.totals()) == [("a", 2), ("b", 1), ("c", 2)]
+
+
+def test_top_products_are_current_after_every_day(spark, sf0001):
+    table = read_named(spark, sf0001, "ratings")
+    root, days = scratch(), incremental.batch_dates(table, "loaded_at")[:4]
+    pairs, users = incremental.pair_maxima(spark, f"{root}/pairs"), incremental.user_totals(spark, f"{root}/users")
+    top = SnapshotTable(spark, f"{root}/top", incremental.TOP_PRODUCTS)
+    for i, day in enumerate(days, 1):
+        incremental.refresh_top_products(pairs, users, top, [day], incremental.days_of(table, "loaded_at"), 10)
+        assert sorted_rows(top.read()) == sorted_rows(R.top_products(incremental.rows_of_days(table, "loaded_at", days[:i]), 10))
