@@ -86,6 +86,8 @@ def fit_profiles(docs: DataFrame, rows_per_language: int = 500) -> Profiles:
         docs.where("lang is not null and text is not null").select("doc_id", "lang")
         .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= rows_per_language).select("doc_id").distinct()
     )
+    # The ids are written first: a table known to be small is sent to the texts, not the texts to it.
+    chosen = stored(chosen, "language_sample_ids")
     sample = stored(docs.select("doc_id", "lang", "text").join(chosen, "doc_id", "left_semi"), "language_sample")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
