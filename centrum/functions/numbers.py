@@ -25,10 +25,10 @@ def required_number(text: Column) -> Column:
     return F.when(known, text.try_cast("double")).otherwise(F.raise_error(F.concat(F.lit("not a number: "), F.coalesce(text, F.lit("null")))))
 
 
-def required_integer(text: Column) -> Column:
-    """The text as an int; anything but a whole number of that range fails the job."""
-    value = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
-    return F.coalesce(value, F.raise_error(F.concat(F.lit("not a whole number: "), F.coalesce(text, F.lit("null")))).cast("int"))
+def required_integer(text: Column, kind: str = "int") -> Column:
+    """The text as an int, or another whole ``kind``; anything but a whole number of that range fails the job."""
+    value = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(kind))
+    return F.coalesce(value, F.raise_error(F.concat(F.lit("not a whole number: "), F.coalesce(text, F.lit("null")))).cast(kind))
 
 
 def finite_decimal(text: Column) -> Column:

@@ -76,6 +76,16 @@ def usual_length(df: DataFrame, features: str) -> int:
     return int(row["n"])
 
 
+def common_length(df: DataFrame, features: str = "features") -> int:
+    """The length that all vectors share, 0 without vectors; differing lengths or a NaN are an error."""
+    found = df.agg(
+        F.min(F.size(features)).alias("least"), F.max(F.size(features)).alias("most"), F.count_if(F.exists(features, F.isnan)).alias("n_nan")
+    ).first()
+    if found["least"] != found["most"] or found["n_nan"]:
+        raise ValueError(f"points have {found['least']} to {found['most']} values, and {found['n_nan']} hold NaN")
+    return found["least"] or 0
+
+
 def embedding_points(
     df: DataFrame, dim: int | None = None, require_label: bool = True
 ) -> tuple[DataFrame, int]:

@@ -33,6 +33,19 @@ def invalid_ratings(df: DataFrame, user: str = "user_id", rating: str = "rating"
     return df.where(F.col(user).isNull() | F.col(rating).isNull()).withColumn("reason", reason)
 
 
+def current_ratings(df: DataFrame) -> DataFrame:
+    """Each user's current rating of each product: product_id, user_id, rating, rated_at, loaded_at.
+
+    Of a pair's usable rows the latest rated one counts, then the latest loaded, then
+    the highest rating.  Repeated rows and row order change nothing, and neither does
+    applying it again.
+    """
+    latest = F.max(F.struct("rated_at", "loaded_at", "rating")).alias("_row")
+    return usable_ratings(df).groupBy("product_id", "user_id").agg(latest).select(
+        "product_id", "user_id", "_row.rating", "_row.rated_at", "_row.loaded_at"
+    )
+
+
 def user_rating_means(
     df: DataFrame, user: str = "user_id", product: str = "product_id", rating: str = "rating"
 ) -> DataFrame:

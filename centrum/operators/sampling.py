@@ -1,9 +1,9 @@
 """Cluster sizes and the reproducible stratified Bernoulli sample.
 
 A point of cluster c (n_c points) is sampled when u <= min(t / n_c, 1), with
-u the hash draw of (seed, point id).  The sizes are a k-row aggregate,
-collected under a row cap and applied as literals, so the sample is a
-map-only filter: no join, and the same rows at any partitioning.
+u the hash draw of (seed, point id).  The sizes are a k-row aggregate handed
+to the tasks as one map, so the sample is a map-only filter: no join, and the
+same rows at any partitioning.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from centrum.functions.draws import hash_draw
 from centrum.functions.vectors import lookup
 
+
 def cluster_sizes(df: DataFrame, cluster: str = "cluster") -> DataFrame:
     """One row per label: cluster, cluster_size."""
     return df.groupBy(cluster).agg(F.count(F.lit(1)).alias("cluster_size"))
@@ -85,6 +86,11 @@ def stratified_sample(df: DataFrame, design: SampleDesign, id_col: str, cluster:
     return df.where(design.sampled(cluster, id_col))
 
 
+def random_sample(df: DataFrame, design: SampleDesign, cluster: str = "cluster") -> DataFrame:
+    """A sample of rows without ids, each drawn on its own; store it, since it is drawn anew when computed again."""
+    return df.where(F.rand(design.seed) < design.p_column(cluster))
+
+
 def sample_cluster_sizes(
     df: DataFrame, design: SampleDesign, id_col: str, cluster: str = "cluster"
 ) -> DataFrame:

@@ -247,3 +247,19 @@ def silhouette_report(
         F.count_if(sampled).alias("n_sampled"),
         F.lit(unsampled_clusters(design, stats)).cast("int").alias("n_unsampled_clusters"),
     )
+
+
+def silhouette_report_of_sample(df: DataFrame, sample: DataFrame, design: SampleDesign, dim: int) -> DataFrame:
+    """One row: approx_full, exact_sample, exact_full, n_points, n_sampled, for a sample already drawn.
+
+    ``sample`` holds points of ``df`` drawn by ``design`` and is read twice, so it should
+    be a stored table.
+    """
+    stats = collect_statistics(sample, dim)
+    summed, labels = with_sample_sums(df, design, stats, dim)
+    _, _, s = silhouette_terms("_D", "_own", [design.expected(c) for c in labels])
+    approx = summed.agg(F.avg(s).alias("approx_full"))
+    own = silhouette_exact(sample, dim).select(F.col("silhouette").alias("exact_sample"), F.col("n_points").alias("n_sampled"))
+    full = silhouette_exact(df, dim).select(F.col("silhouette").alias("exact_full"), "n_points")
+    rows = approx.join(own).join(full)
+    return rows.select("approx_full", "exact_sample", "exact_full", "n_points", "n_sampled")

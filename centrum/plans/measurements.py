@@ -10,14 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from centrum.functions.vectors import squared_distance_to
 from centrum.operators import kmeans as KM
 from centrum.operators import points as P
-from centrum.operators import sampling as S
 from centrum.operators import silhouette as SH
+from centrum.operators import sweep as SW
 from centrum.session import work_path
 from centrum.sources.sinks import replace_and_read, write_table
 from centrum.sources.tables import read_named
@@ -83,68 +81,6 @@ def kmeans_default_init(
     return replace_and_read(spark, result.to_frame(spark), model or work_path(spark, "kmeans_model"))
 
 
-SWEEP_ROW = T.StructType([
-    T.StructField("k", T.IntegerType(), False),
-    T.StructField("silhouette", T.DoubleType(), True),
-    T.StructField("n_clusters", T.IntegerType(), False),
-    T.StructField("n_centers", T.IntegerType(), False),
-    T.StructField("n_unsampled_clusters", T.IntegerType(), True),
-    T.StructField("cost", T.DoubleType(), False),
-])
-
-
-def _check_sweep(k_start: int, h: int, iterations: int, m: float | None = None) -> None:
-    if k_start < 1 or h < 1 or iterations < 1 or (m is not None and not m > 0):
-        raise ValueError("k_start, h, iterations and M must be positive")
-
-
-def _labelled(pts: DataFrame, centers: list[list[float]]) -> DataFrame:
-    return KM.label_nearest(pts.select(ID, "features"), centers, DIM)
-
-
-def _design(result: KM.KMeansResult, t: float, seed: int) -> S.SampleDesign:
-    """The sample design of a nearest-centre labelling, from the sizes the fit already measured."""
-    return S.SampleDesign({i: n for i, n in enumerate(result.sizes) if n > 0}, float(t), int(seed))
-
-
-def _approx_score(labelled: DataFrame, design: S.SampleDesign) -> tuple[float | None, int]:
-    row = SH.silhouette_approx(labelled, design, DIM, ID).first()
-    return row["silhouette"], int(row["n_unsampled_clusters"])
-
-
-def sweep(
-    spark: SparkSession,
-    pts: DataFrame,
-    k_start: int,
-    h: int,
-    iterations: int,
-    m: float | None,
-    seed: int,
-    fixed_start: bool,
-    centers_output: str | None = None,
-) -> DataFrame:
-    """Fit and score each k in ``k_start .. k_start + h - 1`` over persisted points.
-
-    With ``m`` the score is the sample-based silhouette at t = m / k;
-    without it, the exact whole-table silhouette.
-    """
-    rows = []
-    for k in range(k_start, k_start + h):
-        if fixed_start:
-            result = KM.lloyd_kmeans(pts, default_centers(pts, k), iterations, DIM)
-        else:
-            result = KM.mllib_kmeans(pts, k, iterations, seed, DIM)
-        if centers_output is not None:
-            write_table(result.to_frame(spark), f"{centers_output}/k={k}")
-        labelled = _labelled(pts, result.centers)
-        if m is not None:
-            score, unsampled = _approx_score(labelled, _design(result, m / k, seed))
-        else:
-            score, unsampled = SH.silhouette_exact(labelled, DIM).first()["silhouette"], None
-        rows.append((k, score, result.n_clusters, len(result.centers), unsampled, result.cost))
-    return spark.createDataFrame(rows, SWEEP_ROW)
-
-
 def k_sweep_job(
     spark: SparkSession,
     folder: str,
@@ -160,14 +96,17 @@ def k_sweep_job(
     Writes each k's centres under ``<output>/centers/k=<k>`` and the score rows
     under ``<output>/scores``.
     """
-    _check_sweep(k_start, h, iterations, m)
+    SW.check_sweep(k_start, h, iterations, m)
     output = output or work_path(spark, "k_sweep")
     pts = KM.persisted(points(spark, folder))
     try:
-        scores = sweep(spark, pts, k_start, h, iterations, m, seed, False, f"{output}/centers")
+        found = []
+        for clustering in SW.sweep(pts, SW.random_start(pts, DIM, iterations, seed), range(k_start, k_start + h), ID, DIM, m, seed):
+            write_table(clustering.model.to_frame(spark), f"{output}/centers/k={clustering.k}")
+            found.append(clustering)
     finally:
         pts.unpersist()
-    written = replace_and_read(spark, scores, f"{output}/scores")
+    written = replace_and_read(spark, SW.score_rows(spark, found), f"{output}/scores")
     return written.select("k", "n_centers", "cost", "silhouette")
 
 
@@ -182,10 +121,11 @@ def k_sweep_fixed_start(
     output: str | None = None,
 ) -> DataFrame:
     """Fixed-start Lloyd k-means for each k, scored with the sample-based silhouette."""
-    _check_sweep(k_start, h, iterations, m)
+    SW.check_sweep(k_start, h, iterations, m)
     pts = KM.persisted(points(spark, folder))
     try:
-        scores = sweep(spark, pts, k_start, h, iterations, m, seed, True)
+        fit = SW.fixed_start(pts, ID, DIM, k_start + h - 1, iterations)
+        scores = SW.score_rows(spark, SW.sweep(pts, fit, range(k_start, k_start + h), ID, DIM, m, seed))
     finally:
         pts.unpersist()
     written = replace_and_read(spark, scores, output or work_path(spark, "k_sweep_fixed_start"))
@@ -196,14 +136,44 @@ def k_sweep_exact_silhouette(
     spark: SparkSession, folder: str, k_start: int = 2, h: int = 6, iterations: int = 10
 ) -> DataFrame:
     """Fixed-start Lloyd k-means for each k, scored with the exact silhouette."""
-    _check_sweep(k_start, h, iterations)
+    SW.check_sweep(k_start, h, iterations)
+    pts = KM.persisted(points(spark, folder))
+    try:
+        fit = SW.fixed_start(pts, ID, DIM, k_start + h - 1, iterations)
+        scores = SW.score_rows(spark, SW.sweep(pts, fit, range(k_start, k_start + h), ID, DIM))
+    finally:
+        pts.unpersist()
+    return scores.select("k", "silhouette", "n_clusters", "cost")
+
+
+def best_k_clustering_job(
+    spark: SparkSession,
+    folder: str,
+    k_start: int = 2,
+    h: int = 6,
+    iterations: int = 10,
+    seed: int = 42,
+    starts: int = 3,
+    output: str | None = None,
+) -> DataFrame:
+    """Every valid vector labelled by the k-means model whose k has the highest exact silhouette.
+
+    Writes the score of every k under ``<output>/scores``, the kept centres under
+    ``<output>/model`` and the labelled points under ``<output>/points``.  The best of
+    ``starts`` randomised starts is taken for each k.
+    """
+    SW.check_sweep(k_start, h, iterations)
+    output = output or work_path(spark, "best_k_clustering")
     pts = KM.persisted(points(spark, folder))
     try:
-        scores = sweep(spark, pts, k_start, h, iterations, None, 42, True)
-        out = scores.select("k", "silhouette", "n_clusters", "cost").collect()
+        found = list(SW.sweep(pts, SW.random_start(pts, DIM, iterations, seed, starts), range(k_start, k_start + h), ID, DIM))
+        model = SW.best_clustering(found).model
+        write_table(SW.score_rows(spark, found).drop("n_unsampled_clusters"), f"{output}/scores")
+        write_table(model.to_frame(spark), f"{output}/model")
+        labelled = KM.assign_nearest(pts, model.centers, DIM).select(ID, "cluster", "sq_dist")
+        return replace_and_read(spark, labelled, f"{output}/points")
     finally:
         pts.unpersist()
-    return spark.createDataFrame(out, "k int, silhouette double, n_clusters int, cost double")
 
 
 def measurement_silhouette_report(
@@ -215,8 +185,8 @@ def measurement_silhouette_report(
     pts = KM.persisted(points(spark, folder))
     try:
         result = KM.lloyd_kmeans(pts, default_centers(pts, k), iterations, DIM)
-        labelled = _labelled(pts, result.centers)
-        row = SH.silhouette_report(labelled, _design(result, t, seed), DIM, ID).first()
+        labelled = KM.label_nearest(pts, result.centers, DIM)
+        row = SH.silhouette_report(labelled, SW.sample_design(result, t, seed), DIM, ID).first()
     finally:
         pts.unpersist()
     schema = "approx_full double, exact_sample double, n_points long, n_sampled long, n_unsampled_clusters int"

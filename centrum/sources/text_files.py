@@ -7,7 +7,7 @@ whether or not the session casts in ANSI mode.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrum.functions.numbers import required_integer, required_number
@@ -55,13 +55,26 @@ def read_points(
     Trailing separators are removed first.  With ``drop_last`` the last token
     of every line is discarded.
     """
-    text = F.regexp_replace(F.col("text"), _literal_regex(sep) + r"+\z", "")
-    tokens = F.split(text, _literal_regex(sep), -1)
+    tokens = _tokens(sep)
     if drop_last:
         tokens = F.slice(tokens, 1, F.size(tokens) - 1)
     return read_lines(spark, path, num_partitions).select(F.transform(tokens, required_number).alias("features"))
 
 
+def read_points_with_id(spark: SparkSession, path: str, sep: str = " ", num_partitions: int | None = None) -> DataFrame:
+    """Lines of ``sep``-separated numbers whose last token is the point's id: id BIGINT, features ARRAY<DOUBLE>."""
+    tokens = _tokens(sep)
+    return read_lines(spark, path, num_partitions).select(
+        required_integer(F.element_at(tokens, -1), "bigint").alias("id"),
+        F.transform(F.slice(tokens, 1, F.size(tokens) - 1), required_number).alias("features"),
+    )
+
+
+def _tokens(sep: str) -> Column:
+    """The fields of a line without its trailing separators."""
+    return F.split(F.regexp_replace(F.col("text"), _literal_regex(sep) + r"+\z", ""), _literal_regex(sep), -1)
+
+
 def _literal_regex(sep: str) -> str:
     if len(sep) != 1:
         raise ValueError("the separator must be one character")
