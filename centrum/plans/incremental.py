@@ -3,7 +3,8 @@
 A batch is the rows of one UTC calendar date (of ``posted_at`` for posts, of
 ``loaded_at`` for ratings).  Word counts, per-user sums and per-pair highest ratings
 are ``BatchTotals``: each day adds a table of its own partial aggregates, so a merge
-writes as much as the day holds and not as much as all days before it.  Merging a day
+writes as much as the day holds and not as much as all days before it; days that wait
+together are summed in one job.  Merging a day
 a second time changes nothing, and a stopped run is simply run again.
 """
 
@@ -11,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +49,6 @@ TOP_PRODUCTS = T.StructType([
 
 
 MICROS_PER_DAY = 86_400_000_000
-#: Days added at a time while catching up; they don't depend on each other.
-DAYS_AT_ONCE = 8
 
 
 def utc_date(ts: str) -> F.Column:
@@ -65,14 +63,13 @@ def batch_dates(df: DataFrame, ts: str) -> list[str]:
 
 
 def rows_of_days(df: DataFrame, ts: str, days: Sequence[str]) -> DataFrame:
-    """Rows whose ``ts`` falls on one of the UTC ``days``, as range filters the scan can push down."""
-    cond = None
-    for day in days:
-        start = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
-        end = start + dt.timedelta(days=1)
-        c = (F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end))
-        cond = c if cond is None else cond | c
-    return df.where(cond)
+    """Rows whose ``ts`` falls on one of the UTC ``days``, with the day as ``batch``.
+
+    The range from the first day to the last is a filter that the scan can push down.
+    """
+    first, last = (dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc) for day in (min(days), max(days)))
+    between = (F.col(ts) >= F.lit(first)) & (F.col(ts) < F.lit(last + dt.timedelta(days=1)))
+    return df.where(between).withColumn("batch", utc_date(ts).cast("string")).where(F.col("batch").isin(list(days)))
 
 
 def chunks(days: Sequence[str], size: int) -> list[list[str]]:
@@ -82,19 +79,18 @@ def chunks(days: Sequence[str], size: int) -> list[list[str]]:
 # Word counts ---------------------------------------------------------------
 
 
+#: The rows of the given batches, with the column ``batch``.
 RowsFor = Callable[[list[str]], DataFrame]
 
 
 def days_of(df: DataFrame, ts: str) -> RowsFor:
-    """Batch rows for a list of pending day keys."""
+    """The rows of a list of days."""
     return lambda pending: rows_of_days(df, ts, pending)
 
 
 def add_batches(store: BatchTotals, keys: Sequence[str], rows_for: RowsFor, summarise: Callable[[DataFrame], DataFrame]) -> list[str]:
-    """Add the summary of each batch to ``store``; returns the keys that were new."""
-    with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:
-        added = pool.map(lambda key: store.commit(key, summarise(rows_for([key]))), keys)
-        return [key for key, new in zip(keys, added, strict=True) if new]
+    """Add the summaries of the batches not in ``store`` yet, all in one job; returns their keys."""
+    return store.commit_each(keys, lambda new: summarise(rows_for(new)))
 
 
 def word_totals(spark: SparkSession, root: str) -> BatchTotals:
@@ -103,7 +99,7 @@ def word_totals(spark: SparkSession, root: str) -> BatchTotals:
 
 def merge_word_counts(store: BatchTotals, keys: Sequence[str], rows_for: RowsFor) -> list[str]:
     """Merge the word counts of the batches' posts into the stored word counts."""
-    return add_batches(store, keys, rows_for, W.word_count)
+    return add_batches(store, keys, rows_for, lambda posts: W.words(posts, keep=("batch",)).withColumn("n", F.lit(1)))
 
 
 def incremental_word_count_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -117,11 +113,9 @@ def incremental_word_count_merge(spark: SparkSession, folder: str, target: str |
 # Per-user means ------------------------------------------------------------
 
 
-def batch_user_sums(rows: DataFrame) -> DataFrame:
-    usable = R.usable_ratings(rows)
-    return usable.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating")
-    )
+def user_amounts(rows: DataFrame) -> DataFrame:
+    """What each usable rating adds to its user's count and sum."""
+    return R.usable_ratings(rows).select("batch", "user_id", F.lit(1).alias("n_ratings"), F.col("rating").alias("sum_rating"))
 
 
 def user_totals(spark: SparkSession, root: str) -> BatchTotals:
@@ -130,7 +124,7 @@ def user_totals(spark: SparkSession, root: str) -> BatchTotals:
 
 def merge_user_sums(store: BatchTotals, keys: Sequence[str], rows_for: RowsFor) -> list[str]:
     """Upsert per-user counts and rating sums of the batches' ratings."""
-    return add_batches(store, keys, rows_for, batch_user_sums)
+    return add_batches(store, keys, rows_for, user_amounts)
 
 
 def user_means_view(sums: DataFrame) -> DataFrame:

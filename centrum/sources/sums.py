@@ -8,7 +8,9 @@ changes nothing.  ``compact`` folds all tables so far into one.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,9 +56,9 @@ class BatchTotals:
     def _marker(self, batch: str) -> str:
         return f"{self.root}/batches/batch-{quote(str(batch), safe='')}"
 
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        combined = rows.groupBy(*self.keys).agg(*[COMBINE[how](c).alias(c) for c, how in self.values.items()])
-        return combined.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+    def _combined(self, rows: DataFrame, *per: str) -> DataFrame:
+        combined = rows.groupBy(*per, *self.keys).agg(*[COMBINE[how](c).alias(c) for c, how in self.values.items()])
+        return combined.select(*per, *[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
     def is_committed(self, batch: str) -> bool:
         return path_exists(self.spark, self._marker(batch))
@@ -69,6 +71,23 @@ class BatchTotals:
         self._combined(rows).write.parquet(f"{self.root}/parts/{generation}/run={run}")
         return self._create(self._marker(batch), f"{quote(str(batch), safe='')} {run}\n")
 
+    def commit_each(self, batches: Sequence[str], rows_of: Callable[[list[str]], DataFrame]) -> list[str]:
+        """Add several batches in one job; returns those that were new.
+
+        ``rows_of`` gives the rows of the new ones, with their batch in the column
+        ``batch``.  Every batch gets a table and a marker of its own, as if added alone.
+        Only one caller at a time may use this.
+        """
+        new = [b for b in dict.fromkeys(batches) if not self.is_committed(b)]
+        if not new:
+            return []
+        load, generation = uuid.uuid4().hex, self._generation()
+        run = F.md5(F.concat(F.lit(load), F.col("batch")).cast("binary"))
+        summed = self._combined(rows_of(new).withColumn("run", run), "run")
+        # One task per table, or several for a large one, instead of a file from every task in every table.
+        summed.hint("rebalance", "run").write.mode("append").partitionBy("run").parquet(f"{self.root}/parts/{generation}")
+        return [b for b in new if self._create(self._marker(b), f"{quote(str(b), safe='')} {hashlib.md5((load + b).encode()).hexdigest()}\n")]
+
     def partials(self) -> DataFrame:
         """The partial aggregates that count, several rows for a key."""
         generation = self._generation()

@@ -82,7 +82,8 @@ def word_count_stream(stream: DataFrame, target: str, checkpoint: str, trigger_o
     store = INC.word_totals(spark, target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        INC.merge_word_counts(store, [batch_key(batch_id)], lambda _keys: batch)
+        key = batch_key(batch_id)
+        INC.merge_word_counts(store, [key], lambda _keys: batch.withColumn("batch", F.lit(key)))
         compact_now_and_then(batch_id, store)
 
     return _start(stream.select("body"), handle, checkpoint, trigger_once)
@@ -129,7 +130,8 @@ def top_products_stream(
     top = SnapshotTable(spark, f"{target}/top", INC.TOP_PRODUCTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        INC.refresh_top_products(pairs, users, top, [batch_key(batch_id)], lambda _keys: batch, n)
+        key = batch_key(batch_id)
+        INC.refresh_top_products(pairs, users, top, [key], lambda _keys: batch.withColumn("batch", F.lit(key)), n)
         compact_now_and_then(batch_id, pairs, users)
 
     usable = R.usable_ratings(stream).select("product_id", "user_id", "rating")

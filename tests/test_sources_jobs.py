@@ -146,6 +146,20 @@ def test_batches_count_once_and_only_write_their_own_rows(spark):
     assert sorted_rows(store.totals()) == [("a", 2), ("b", 1), ("c", 2)]
 
 
+def test_batches_added_together_count_once_each(spark):
+    store = incremental.word_totals(spark, os.path.join(scratch(), "t"))
+    rows = spark.createDataFrame([("1", "a", 1), ("2", "a", 1), ("2/x", "a", 5), ("2/x", "b", 1)], "batch string, word string, n long")
+    rows_of = lambda new: rows.where(F.col("batch").isin(new))
+    # The last batch has no rows, but is done as well.
+    assert store.commit_each(["1", "2/x", "4"], rows_of) == ["1", "2/x", "4"]
+    assert sorted_rows(store.totals()) == [("a", 6), ("b", 1)]
+    assert store.commit_each(["4", "2", "2/x", "2"], rows_of) == ["2"] and store.commit_each(["1"], rows_of) == []
+    os.remove(os.path.join(store.root, "batches", "batch-2%2Fx"))
+    assert sorted_rows(store.totals()) == [("a", 2)]
+    assert store.commit_each(["1", "2/x"], rows_of) == ["2/x"]
+    assert sorted_rows(store.totals()) == [("a", 7), ("b", 1)]
+
+
 def test_top_products_are_current_after_every_day(spark, sf0001):
     table = read_named(spark, sf0001, "ratings")
     root, days = scratch(), incremental.batch_dates(table, "loaded_at")[:4]
