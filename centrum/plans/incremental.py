@@ -13,14 +13,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from centrum.operators import ratings as R
 from centrum.operators import words as W
 from centrum.session import work_path
-from centrum.sources.sinks import SnapshotTable
+from centrum.sources.sinks import SnapshotTable, replace_and_read
 from centrum.sources.sums import BatchTotals
 from centrum.sources.tables import read_named
 
@@ -151,38 +151,44 @@ def merge_pair_max(store: BatchTotals, keys: Sequence[str], rows_for: RowsFor) -
     return add_batches(store, keys, rows_for, lambda rows: R.usable_ratings(rows).withColumnRenamed("rating", "max_rating"))
 
 
-def top_from_state(pairs: DataFrame, users: DataFrame, n: int) -> DataFrame:
-    """Top ``n`` products from stored pair maxima and user sums.
+def top_after_each(pairs: BatchTotals, users: BatchTotals, keys: Sequence[str], n: int) -> DataFrame:
+    """The top ``n`` products after each of the new batches ``keys``, numbered by ``step`` from 1.
 
-    A product's score, the maximum over its rows of rating minus the user's
-    mean, equals the maximum over its (user, product) pairs of the pair's
-    highest rating minus the user's mean.  ``pairs`` may hold a pair several times.
+    A product's score, the maximum over its rows of rating minus the user's mean,
+    equals the maximum over its (user, product) pairs of the pair's highest rating
+    minus the user's mean.  Every user has one mean per step, so the pairs are
+    shuffled once for all steps.  The means are written first, so that the join can
+    split a user with very many pairs.
     """
-    means = users.select("user_id", (F.col("sum_rating") / F.col("n_ratings")).alias("_mean"))
-    scored = pairs.join(means, on="user_id", how="inner").select(
-        "product_id", (F.col("max_rating") - F.col("_mean")).alias("norm")
+    steps = F.explode(F.sequence(F.greatest("step", F.lit(1)), F.lit(len(keys)))).alias("step")
+    means = (
+        users.partials(keys).select("user_id", "n_ratings", "sum_rating", steps)
+        .groupBy("user_id", "step").agg((F.sum("sum_rating") / F.sum("n_ratings")).alias("mean"))
+        .groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("step", "mean"))).alias("means"))
     )
-    best = scored.groupBy("product_id").agg(F.max("norm").alias("max_norm_rating"))
-    order = [F.col("max_norm_rating").desc(), F.col("product_id").asc()]
-    return R.rank_top(best, n, order, ["product_id", "max_norm_rating"])
+    means = replace_and_read(users.spark, means, work_path(users.spark, "user_means"))
+    scored = pairs.partials(keys).join(means, "user_id").select("product_id", "max_rating", "means", steps)
+    best = scored.groupBy("step", "product_id").agg(F.max(F.col("max_rating") - F.col("means")[F.col("step")]).alias("max_norm_rating"))
+    rank = F.row_number().over(Window.partitionBy("step").orderBy(F.desc("max_norm_rating"), "product_id"))
+    return best.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
 def refresh_top_products(
     pairs: BatchTotals, users: BatchTotals, top: SnapshotTable, keys: Sequence[str], rows_for: RowsFor, n: int
 ) -> None:
-    """Merge the pending batches into the state tables, then replace the stored top-n table."""
+    """Merge the pending batches into the state tables and replace the stored top-n table after each."""
     merge_pair_max(pairs, keys, rows_for)
     merge_user_sums(users, keys, rows_for)
-    top.merge(list(keys), lambda _current, _keys: top_from_state(pairs.partials(), users.totals(), n))
+    top.replace_each(keys, lambda new: top_after_each(pairs, users, new, n))
 
 
 def incremental_top_products(
-    spark: SparkSession, folder: str, n: int = 10, target: str | None = None, days_per_refresh: int = 31
+    spark: SparkSession, folder: str, n: int = 10, target: str | None = None, days_per_job: int = 100
 ) -> DataFrame:
-    """Merge every day of ratings and keep the stored top-n products current; return the final table.
+    """Merge every day of ratings and replace the stored top-n products after each; return the final table.
 
-    Every day is a batch of its own.  While catching up, the top-n table is refreshed
-    after each ``days_per_refresh`` days; 1 refreshes it after every day.
+    Days that wait together are merged by the same jobs, at most ``days_per_job`` at a
+    time; each still gets its own version of the top-n table.
     """
     if n < 1:
         raise ValueError(f"n must be positive, got {n}")
@@ -190,7 +196,6 @@ def incremental_top_products(
     ratings = read_named(spark, folder, "ratings")
     pairs, users = pair_maxima(spark, f"{target}/pairs"), user_totals(spark, f"{target}/users")
     top = SnapshotTable(spark, f"{target}/top", TOP_PRODUCTS)
-    days = batch_dates(ratings, "loaded_at")
-    for run in chunks(days, days_per_refresh):
+    for run in chunks(batch_dates(ratings, "loaded_at"), days_per_job):
         refresh_top_products(pairs, users, top, run, days_of(ratings, "loaded_at"), n)
     return top.read()

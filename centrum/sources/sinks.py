@@ -9,19 +9,15 @@ already in the log is never merged again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from centrum.session import path_exists
-
-LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType(), False),
-    T.StructField("batch_key", T.StringType(), False),
-])
-
+from centrum.session import create_file, path_exists, read_file
 
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet at ``path``, replacing any earlier result."""
@@ -37,62 +33,91 @@ def replace_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
 class SnapshotTable:
     """A table replaced whole by each merge, with a log of the batch keys merged.
 
-    The log is read once per object and kept up to date in memory, since the
-    object is the table's only writer during a run.
+    The log has one small file per version, which names the version's folder and
+    batch keys; a version counts once that file exists.  A marker per key is made
+    afterwards, so that looking up a key or the latest version takes a few file
+    lookups however long the log is.  One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self._entries: list[tuple[int, str]] | None = None
+        self._latest: int | None = None
 
-    @property
-    def _log(self) -> str:
-        return f"{self.root}/_log"
-
-    def _log_entries(self) -> list[tuple[int, str]]:
-        if self._entries is None:
-            if path_exists(self.spark, self._log):
-                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self._log).collect()
-                self._entries = [(int(r["version"]), r["batch_key"]) for r in rows]
-            else:
-                self._entries = []
-        return self._entries
+    def _version_file(self, version: int) -> str:
+        return f"{self.root}/_log/versions/{version}"
 
-    def latest_version(self) -> int:
-        return max((v for v, _ in self._log_entries()), default=0)
+    def _mark(self, version: int, keys: Sequence[str]) -> None:
+        for key in keys:
+            create_file(self.spark, f"{self.root}/_log/keys/key-{quote(key, safe='')}", f"{version}\n")
 
-    def merged_keys(self) -> set[str]:
-        return {k for _, k in self._log_entries()}
+    def latest_version(self) -> int:
+        """The number of versions, found by doubling and halving steps."""
+        if self._latest is None:
+            found, step = 0, 1
+            while path_exists(self.spark, self._version_file(found + step)):
+                found, step = found + step, step * 2
+            while step > 1:
+                step //= 2
+                if path_exists(self.spark, self._version_file(found + step)):
+                    found += step
+            if found:
+                # The run that wrote this version may have stopped before its markers.
+                self._mark(found, self._entry(found)[1])
+            self._latest = found
+        return self._latest
+
+    def _entry(self, version: int) -> tuple[str, list[str]]:
+        """A version's folder and batch keys."""
+        folder, *keys = read_file(self.spark, self._version_file(version)).splitlines()
+        return folder, [unquote(k) for k in keys]
 
     def is_merged(self, batch_key: str) -> bool:
-        return batch_key in self.merged_keys()
+        self.latest_version()
+        return path_exists(self.spark, f"{self.root}/_log/keys/key-{quote(batch_key, safe='')}")
 
     def read(self) -> DataFrame:
         version = self.latest_version()
-        if version == 0:
+        path = f"{self.root}/{self._entry(version)[0]}" if version else None
+        if path is None or not path_exists(self.spark, path):
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def _commit(self, folder: str, keys: list[str]) -> None:
+        version = self.latest_version() + 1
+        if not create_file(self.spark, self._version_file(version), "\n".join([folder, *[quote(k, safe="") for k in keys]])):
+            raise RuntimeError(f"another run has written version {version} of {self.root}")
+        self._latest = version
+        self._mark(version, keys)
+
+    def _pending(self, batch_keys: Sequence[str]) -> list[str]:
+        return [k for k in dict.fromkeys(batch_keys) if not self.is_merged(k)]
 
     def merge(self, batch_keys: list[str] | str, combine: Callable[[DataFrame, list[str]], DataFrame]) -> list[str]:
         """Replace the table with ``combine(current, pending_keys)`` for the keys not merged yet.
 
         Returns the keys merged by this call (none if all were merged before).
         """
-        keys = [batch_keys] if isinstance(batch_keys, str) else list(batch_keys)
-        done = self.merged_keys()
-        pending = [k for k in dict.fromkeys(keys) if k not in done]
-        if not pending:
-            return []
-        version = self.latest_version() + 1
-        combined = combine(self.read(), pending)
-        write_table(combined.select(*[f.name for f in self.schema.fields]), f"{self.root}/v={version}")
-        entries = [(version, k) for k in pending]
-        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            f"{self._log}/v={version}"
-        )
-        self._log_entries().extend(entries)
+        pending = self._pending([batch_keys] if isinstance(batch_keys, str) else batch_keys)
+        if pending:
+            folder = f"tables/{uuid.uuid4().hex}"
+            write_table(combine(self.read(), pending).select(*self.schema.names), f"{self.root}/{folder}")
+            self._commit(folder, pending)
+        return pending
+
+    def replace_each(self, batch_keys: Sequence[str], tables: Callable[[list[str]], DataFrame]) -> list[str]:
+        """Replace the table after every batch not merged yet, with all new tables made in one job.
+
+        ``tables(pending_keys)`` gives the rows of the new tables; its column ``step``
+        tells the batch, from 1.  Returns the keys merged by this call.
+        """
+        pending = self._pending(batch_keys)
+        if pending:
+            folder = f"tables/{uuid.uuid4().hex}"
+            tables(pending).select(*self.schema.names, "step").write.partitionBy("step").parquet(f"{self.root}/{folder}")
+            for step, key in enumerate(pending, 1):
+                self._commit(f"{folder}/step={step}", [key])
         return pending
 
 

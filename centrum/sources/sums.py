@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from centrum.session import path_exists
+from centrum.session import create_file, path_exists
 
 COMBINE = {"sum": F.sum, "min": F.min, "max": F.max}
 
@@ -32,20 +32,6 @@ class BatchTotals:
         self.spark, self.root, self.keys, self.values = spark, root.rstrip("/"), keys, values
         self.schema = T.StructType([schema[c] for c in [*keys, *values]])
 
-    def _create(self, path: str, content: str) -> bool:
-        """Create a small file; False if it exists."""
-        jvm = self.spark.sparkContext._jvm
-        target = jvm.org.apache.hadoop.fs.Path(path)
-        system = target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if system.exists(target):
-            return False
-        temporary = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_new-{uuid.uuid4().hex}")
-        out = system.create(temporary, False)
-        out.write(bytearray(content.encode()))
-        out.close()
-        system.mkdirs(target.getParent())
-        return bool(system.rename(temporary, target))
-
     def _generation(self) -> int:
         """How often the tables have been compacted."""
         number = 0
@@ -69,7 +55,7 @@ class BatchTotals:
             return False
         generation, run = self._generation(), uuid.uuid4().hex
         self._combined(rows).write.parquet(f"{self.root}/parts/{generation}/run={run}")
-        return self._create(self._marker(batch), f"{quote(str(batch), safe='')} {run}\n")
+        return create_file(self.spark, self._marker(batch), f"{quote(str(batch), safe='')} {run}\n")
 
     def commit_each(self, batches: Sequence[str], rows_of: Callable[[list[str]], DataFrame]) -> list[str]:
         """Add several batches in one job; returns those that were new.
@@ -86,19 +72,28 @@ class BatchTotals:
         summed = self._combined(rows_of(new).withColumn("run", run), "run")
         # One task per table, or several for a large one, instead of a file from every task in every table.
         summed.hint("rebalance", "run").write.mode("append").partitionBy("run").parquet(f"{self.root}/parts/{generation}")
-        return [b for b in new if self._create(self._marker(b), f"{quote(str(b), safe='')} {hashlib.md5((load + b).encode()).hexdigest()}\n")]
+        return [b for b in new if create_file(self.spark, self._marker(b), f"{quote(str(b), safe='')} {hashlib.md5((load + b).encode()).hexdigest()}\n")]
+
+    def partials(self, new: Sequence[str] = ()) -> DataFrame:
+        """The partial aggregates that count, several rows for a key.
 
-    def partials(self) -> DataFrame:
-        """The partial aggregates that count, several rows for a key."""
+        With ``new`` batches, the column ``step`` has the place of a row's batch among
+        them, from 1, and 0 for all other batches.
+        """
         generation = self._generation()
         path = f"{self.root}/parts/{generation}"
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], T.StructType([*self.schema.fields, *([T.StructField("step", T.IntegerType())] if new else [])]))
         fields = T.StructType([*self.schema.fields, T.StructField("run", T.StringType())])
-        valid = self.spark.read.text(f"{self.root}/batches").select(F.split("value", " ")[1].alias("run"))
+        valid = self.spark.read.text(f"{self.root}/batches").select(F.split("value", " ")[1].alias("run"), F.split("value", " ")[0].alias("batch"))
         if generation:
-            valid = valid.unionByName(self.spark.read.text(f"{self.root}/generations/{generation}").select(F.col("value").alias("run")))
-        return self.spark.read.schema(fields).parquet(path).join(valid, "run", "left_semi").select(*self.schema.names)
+            folded = self.spark.read.text(f"{self.root}/generations/{generation}").select(F.col("value").alias("run"), F.lit("").alias("batch"))
+            valid = valid.unionByName(folded)
+        rows = self.spark.read.schema(fields).parquet(path)
+        if not new:
+            return rows.join(valid, "run", "left_semi").select(*self.schema.names)
+        step = F.array_position(F.lit([quote(str(b), safe="") for b in new]), F.col("batch")).cast("int")
+        return rows.join(valid.select("run", step.alias("step")), "run").select(*self.schema.names, "step")
 
     def totals(self) -> DataFrame:
         """One row per key over all batches committed so far."""
@@ -111,4 +106,4 @@ class BatchTotals:
         """
         generation, run = self._generation() + 1, uuid.uuid4().hex
         self.totals().write.parquet(f"{self.root}/parts/{generation}/run={run}")
-        self._create(f"{self.root}/generations/{generation}", f"{run}\n")
+        create_file(self.spark, f"{self.root}/generations/{generation}", f"{run}\n")

@@ -97,7 +97,7 @@ def test_incremental_jobs_equal_whole_table(spark, sf0001):
     um = incremental.incremental_user_means_upsert(spark, sf0001, target=os.path.join(scratch(), "um"))
     whole = ratings.user_rating_means(spark, sf0001).select("user_id", "n_ratings", "mean_rating")
     assert sorted_rows(um) == sorted_rows(whole)
-    top = incremental.incremental_top_products(spark, sf0001, target=os.path.join(scratch(), "top"), days_per_refresh=40)
+    top = incremental.incremental_top_products(spark, sf0001, target=os.path.join(scratch(), "top"))
     assert sorted_rows(top) == sorted_rows(ratings.top_products_job(spark, sf0001))
 
 
@@ -162,9 +162,45 @@ def test_batches_added_together_count_once_each(spark):
 
 def test_top_products_are_current_after_every_day(spark, sf0001):
     table = read_named(spark, sf0001, "ratings")
-    root, days = scratch(), incremental.batch_dates(table, "loaded_at")[:4]
+    root, days = scratch(), incremental.batch_dates(table, "loaded_at")[:7]
+    # Batches come in any order, alone or several at a time.
+    runs = [days[3:4], [days[5], days[0], days[6]], days[1:5]]
     pairs, users = incremental.pair_maxima(spark, f"{root}/pairs"), incremental.user_totals(spark, f"{root}/users")
-    top = SnapshotTable(spark, f"{root}/top", incremental.TOP_PRODUCTS)
-    for i, day in enumerate(days, 1):
-        incremental.refresh_top_products(pairs, users, top, [day], incremental.days_of(table, "loaded_at"), 10)
-        assert sorted_rows(top.read()) == sorted_rows(R.top_products(incremental.rows_of_days(table, "loaded_at", days[:i]), 10))
+    seen = []
+    for run in runs:
+        top = SnapshotTable(spark, f"{root}/top", incremental.TOP_PRODUCTS)
+        incremental.refresh_top_products(pairs, users, top, run, incremental.days_of(table, "loaded_at"), 10)
+        seen += [day for day in run if day not in seen]
+    assert top.latest_version() == len(seen) == 7
+    for i in range(1, 8):
+        top._latest = i
+        assert sorted_rows(top.read()) == sorted_rows(R.top_products(incremental.rows_of_days(table, "loaded_at", seen[:i]), 10))
+
+
+def test_snapshot_merge_survives_a_stop_before_its_markers(spark):
+    root = os.path.join(scratch(), "t")
+    batch = spark.createDataFrame([("a", 1)], "word string, n long")
+    add = lambda current, _keys: current.unionByName(batch).groupBy("word").agg(F.sum("n").cast("long").alias("n"))
+    for i in range(1, 6):
+        assert SnapshotTable(spark, root, incremental.WORD_COUNTS).merge(f"day/{i}", add) == [f"day/{i}"]
+    os.remove(os.path.join(root, "_log", "keys", "key-day%2F5"))
+    reopened = SnapshotTable(spark, root, incremental.WORD_COUNTS)
+    assert reopened.merge("day/5", add) == [] and reopened.latest_version() == 5
+    assert sorted_rows(reopened.read()) == [("a", 5)]
+
+
+def test_corpus_summary_is_written_after_a_stop_between_its_writes(spark, sf0001, monkeypatch):
+    source = split_table(spark, sf0001, "posts", POSTS, "posted_at")
+    target, checkpoint = os.path.join(scratch(), "t"), os.path.join(scratch(), "c")
+    run = lambda: run_to_end(J.corpus_summary_stream(read_table_stream(spark, source, POSTS, max_files_per_trigger=1), target, checkpoint))
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(J, "write_table", stop)
+        with pytest.raises(Exception):
+            run()
+    run()
+    want = sorted_rows(text.corpus_summary_job(spark, sf0001))
+    assert sorted_rows(spark.read.parquet(f"{target}/summary")) == want
