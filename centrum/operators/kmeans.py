@@ -1,25 +1,27 @@
 """Nearest-centre assignment, Lloyd k-means from a fixed start, MLlib k-means.
 
 Centres are k vectors of d values; each Lloyd round is one pass over the
-(persisted) points: a map-only nearest-centre projection and a per-cluster
-partial aggregate of k rows, collected and handed to the next round as data.
+(persisted) points: every task sums up its points by nearest centre, and the k
+combined rows are collected and handed to the next round as data.
 The plan of every round is the same short scan for any k and d, and lineage does
 not grow with the number of rounds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from centrum.functions.vectors import is_finite_point, nearest_point
+from centrum.functions.vectors import as_lists, is_finite_point, matrix, nearest_point, squared_distances
 
 CENTERS_SCHEMA = T.StructType([
     T.StructField("cluster", T.IntegerType(), False),
@@ -85,10 +87,33 @@ class KMeansResult:
         return spark.createDataFrame(rows, CENTERS_SCHEMA)
 
 
-def _cluster_means(assigned: DataFrame, features: str) -> dict[int, list[float]]:
-    mean = Summarizer.mean(array_to_vector(F.col(features)))
-    rows = assigned.groupBy("cluster").agg(mean.alias("mean")).collect()
-    return {int(r["cluster"]): [float(v) for v in r["mean"]] for r in rows}
+def cluster_sums(
+    df: DataFrame, centers: Sequence[Sequence[float]], dim: int, features: str = "features"
+) -> DataFrame:
+    """cluster, n, mean and cost of the points nearest to each centre, for centres that have any.
+
+    Every task adds up its own points and hands on one row per centre.
+    """
+    held = np.array(centers, np.float64)
+    k = len(held)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, total, cost = np.zeros(k, np.int64), np.zeros((k, dim)), np.zeros(k)
+        for batch in batches:
+            points = matrix(batch.column(0), dim)
+            distances = squared_distances(points, held)
+            best = np.argmin(distances, axis=1)
+            n += np.bincount(best, minlength=k)
+            cost += np.bincount(best, distances[np.arange(len(best)), best], k)
+            for j in range(dim):
+                total[:, j] += np.bincount(best, points[:, j], k)
+        some = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(n[some]), as_lists(total[some]), pa.array(cost[some])], ["cluster", "n", "total", "cost"])
+
+    sums = df.select(features).mapInArrow(add_up, "cluster int, n long, total array<double>, cost double")
+    total = vector_to_array(Summarizer.metrics("sum").summary(array_to_vector("total"))["sum"]).alias("total")
+    added = sums.groupBy("cluster").agg(F.sum("n").alias("n"), total, F.sum("cost").alias("cost"))
+    return added.select("cluster", "n", F.transform("total", lambda x: x / F.col("n")).alias("mean"), "cost")
 
 
 def evaluate_centers(
@@ -96,13 +121,9 @@ def evaluate_centers(
 ) -> KMeansResult:
     """Sizes and costs of the points nearest to each centre (one pass)."""
     centers = _check_centers(centers, dim)
-    assigned = assign_nearest(df.select(features), centers, dim, features)
-    rows = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("sq_dist").alias("cost")).collect()
-    sizes = [0] * len(centers)
-    costs = [0.0] * len(centers)
-    for r in rows:
-        sizes[int(r["cluster"])] = int(r["n"])
-        costs[int(r["cluster"])] = float(r["cost"])
+    found = {int(r["cluster"]): r for r in cluster_sums(df, centers, dim, features).select("cluster", "n", "cost").collect()}
+    sizes = [int(found[i]["n"]) if i in found else 0 for i in range(len(centers))]
+    costs = [float(found[i]["cost"]) if i in found else 0.0 for i in range(len(centers))]
     return KMeansResult(centers, sizes, costs)
 
 
@@ -119,7 +140,7 @@ def lloyd_kmeans(
         raise ValueError(f"iterations must be positive, got {iterations}")
     centers = _check_centers(start, dim)
     for _ in range(iterations):
-        means = _cluster_means(assign_nearest(df.select(features), centers, dim, features), features)
+        means = {int(r["cluster"]): list(r["mean"]) for r in cluster_sums(df, centers, dim, features).collect()}
         centers = [means.get(j, c) for j, c in enumerate(centers)]
     return evaluate_centers(df, centers, dim, features)
 

@@ -6,11 +6,13 @@ and scores are one row per cluster or per k; the points stay in Spark.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.util import inheritable_thread_target
 
 from centrum.operators import kmeans as KM
 from centrum.operators import points as P
@@ -61,21 +63,26 @@ def sample_design(model: KM.KMeansResult, t: float, seed: int) -> S.SampleDesign
 
 
 def sweep(
-    pts: DataFrame, fit: Fit, ks: Iterable[int], id_col: str, dim: int, m: float | None = None, seed: int = 42
-) -> Iterator[ScoredClustering]:
+    pts: DataFrame, fit: Fit, ks: Iterable[int], id_col: str, dim: int, m: float | None = None, seed: int = 42, parallelism: int = 8
+) -> list[ScoredClustering]:
     """Fit and score each k over points with the columns ``id_col`` and features.
 
     With ``m`` the score is the sample-based silhouette at t = m / k; without it,
-    the exact silhouette of all points.
+    the exact silhouette of all points.  The jobs of up to ``parallelism`` values of k
+    run side by side, so one's last tasks and short rounds leave no cores idle.
     """
-    for k in ks:
+
+    def fit_and_score(k: int) -> ScoredClustering:
         model = fit(k)
         labelled = KM.label_nearest(pts.select(id_col, "features"), model.centers, dim)
         if m is None:
-            yield ScoredClustering(k, model, SH.silhouette_exact(labelled, dim).first()["silhouette"])
-        else:
-            row = SH.silhouette_approx(labelled, sample_design(model, m / k, seed), dim, id_col).first()
-            yield ScoredClustering(k, model, row["silhouette"], int(row["n_unsampled_clusters"]))
+            return ScoredClustering(k, model, SH.silhouette_exact(labelled, dim).first()["silhouette"])
+        row = SH.silhouette_approx(labelled, sample_design(model, m / k, seed), dim, id_col).first()
+        return ScoredClustering(k, model, row["silhouette"], int(row["n_unsampled_clusters"]))
+
+    pts.count()  # Fills the cache once, before the first rounds ask for it together.
+    with ThreadPool(parallelism) as pool:
+        return pool.map(inheritable_thread_target(pts.sparkSession)(fit_and_score), ks)
 
 
 def score_rows(spark: SparkSession, found: Iterable[ScoredClustering]) -> DataFrame:
