@@ -37,5 +37,6 @@ def components(links: DataFrame) -> DataFrame:
         large = stored(_to_smallest(both, larger_only=True), "links")
         links = stored(_to_smallest(large, larger_only=False), "links")
         inner = links.select(F.col("b").alias("a")).distinct()
-        if links.join(inner, "a", "left_semi").isEmpty():
+        several = links.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        if several.isEmpty() and links.join(inner, "a", "left_semi").isEmpty():
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(inner.select(F.col("a").alias("node"), F.col("a").alias("component")))

@@ -74,6 +74,15 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**dict.fromkeys(range(31), 0), **dict.fromkeys(range(100, 140), 100), 200: 200, 201: 200}
 
 
+@pytest.mark.parametrize("lengths", [[], [40, 3, 17, 29]])
+def test_components_of_chains_in_any_order(spark, lengths):
+    rng = random.Random(4)
+    chains = [[1, 4, 3, 5, 2]] + [rng.sample(range(100 * k, 100 * k + 50), n) for k, n in enumerate(lengths, 1)]
+    links = [link for chain in chains for link in itertools.pairwise(chain)]
+    found = components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted((r.node, r.component) for r in found) == sorted((node, min(chain)) for chain in chains for node in chain)
+
+
 @pytest.mark.parametrize("letters", [1, 2, 200])
 def test_suffix_array_and_common_prefixes(letters):
     rng = np.random.default_rng(letters)
