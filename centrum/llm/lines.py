@@ -5,7 +5,8 @@ its first one, two, four ... lines; after each step only suffixes that share the
 name with another one stay.  Once names span ``min_lines`` lines, suffixes of one
 name are an interval of the suffix array whose longest common prefix has at least
 that length, so overlapping ones trace the maximal repeated runs.  The first copy in
-order of document and line stays; the lines of later copies go.
+order of document and line stays; the lines of later copies go.  Blank lines alone are
+no run; they go only with a repeated run that has other lines too.
 """
 
 from __future__ import annotations
@@ -33,36 +34,57 @@ def shared_names(suffixes: DataFrame) -> DataFrame:
     return suffixes.join(repeated, "name")
 
 
+def blank_suffixes(found: DataFrame, min_lines: int) -> DataFrame:
+    """Blank lines at least ``min_lines`` away from the nearest other line, named by it and all between.
+
+    Each is named from the line above and from the one below, so it goes with a
+    repeated run that starts or ends in blank lines.
+    """
+    named = []
+    for order in (F.col("line"), -F.col("line")):
+        near = F.last(F.when(~F.col("blank"), F.struct("line", "name")), ignorenulls=True).over(Window.partitionBy("doc_id").orderBy(order))
+        blanks = found.withColumn("near", near).where("blank and near is not null").withColumn("away", F.col("line") - F.col("near.line")).distinct()
+        between = F.bit_xor(F.xxhash64("name", "away")).over(Window.partitionBy("doc_id", "near.line").orderBy(order))
+        parts = ("near.name", "away", "between")
+        name = F.struct(F.xxhash64(*parts).alias("a"), F.hash(*parts).alias("b"))
+        named.append(blanks.withColumn("between", between).where(F.abs("away") >= min_lines).select("doc_id", "line", name.alias("name")))
+    return named[0].unionByName(named[1])
+
+
 def repeated_suffixes(docs: DataFrame, min_lines: int) -> DataFrame:
-    """doc_id, line and first place of every run of ``min_lines`` lines that occurs again."""
-    found = stored(
+    """doc_id, line, end and first place of the runs that occur again and aren't blank throughout."""
+    lines = stored(
         docs.where("text is not null and doc_id is not null").select("doc_id", F.posexplode(text_lines("text")).alias("line", "content"))
-        .select("doc_id", "line", F.struct(F.xxhash64("content").alias("a"), F.hash("content").alias("b")).alias("name")),
+        .select("doc_id", "line", F.struct(F.xxhash64("content").alias("a"), F.hash("content").alias("b")).alias("name"), (~F.col("content").rlike(r"\S")).alias("blank")),
         "line_ids",
     )
-    found, span = shared_names(found), 1
+    found, span = shared_names(lines), 1
     while span < min_lines:
         step = min(span, min_lines - span)
         ahead = Window.partitionBy("doc_id").orderBy("line").rangeBetween(step, step)
-        doubled = found.select("doc_id", "line", "name", F.first("name").over(ahead).alias("next")).where("next is not null")
-        name = F.struct(F.xxhash64("name", "next").alias("a"), F.hash("name", "next").alias("b"))
-        found, span = shared_names(stored(doubled.select("doc_id", "line", name.alias("name")), "line_suffixes")), span + step
-    return found.select("doc_id", "line", "first")
+        doubled = found.select("doc_id", "line", "name", "blank", F.first(F.struct("name", "blank")).over(ahead).alias("next")).where("next is not null")
+        name = F.struct(F.xxhash64("name", "next.name").alias("a"), F.hash("name", "next.name").alias("b"))
+        found = shared_names(stored(doubled.select("doc_id", "line", name.alias("name"), F.expr("blank and next.blank").alias("blank")), "line_suffixes"))
+        span += step
+    blanks = shared_names(stored(blank_suffixes(lines, min_lines), "blank_lines"))
+    runs = found.where("not blank").select("doc_id", "line", (F.col("line") + min_lines - 1).alias("end"), "first")
+    return runs.unionByName(blanks.select("doc_id", "line", F.col("line").alias("end"), "first"))
 
 
 def later_runs(docs: DataFrame, min_lines: int) -> DataFrame:
     """doc_id and runs: the joined stretches (from, to) of lines that copy earlier ones."""
-    later = repeated_suffixes(docs, min_lines).where(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line")
-    order = Window.partitionBy("doc_id").orderBy("line")
-    opens = (F.col("line") > F.coalesce(F.lag("line").over(order), F.lit(-1 - min_lines)) + min_lines).cast("int")
+    later = repeated_suffixes(docs, min_lines).where(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line", "end")
+    order = Window.partitionBy("doc_id").orderBy("line", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = (F.col("line") > F.coalesce(reached, F.lit(-2)) + 1).cast("int")
     stretches = (
         later.withColumn("opens", opens).withColumn("run", F.sum("opens").over(order))
-        .groupBy("doc_id", "run").agg(F.struct(F.min("line").alias("from"), (F.max("line") + min_lines - 1).alias("to")).alias("lines"))
+        .groupBy("doc_id", "run").agg(F.struct(F.min("line").alias("from"), F.max("end").alias("to")).alias("lines"))
     )
     return stretches.groupBy("doc_id").agg(F.sort_array(F.collect_list("lines")).alias("runs"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Every document with the lines that repeat earlier runs removed from ``text``.
 
     Adds n_lines, n_removed and n_runs, replacing columns of these names; the others
@@ -86,7 +108,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     return joined.select(*[columns["text"].alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in names], *[columns[c].alias(c) for c in added])
 
 
-def line_report(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def line_report(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """doc_id, n_lines, n_removed, n_runs and the SHA-256 of the text left, for every document."""
     left = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     return drop_repeated_lines(docs.select("doc_id", "text"), min_lines).select("doc_id", "n_lines", "n_removed", "n_runs", left.alias("kept_sha256"))

@@ -8,6 +8,7 @@ benchmark items go; the rest is packed into batches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from centrum.llm import decontamination, language, lines, packing, simhash
 from centrum.llm.storage import stored
@@ -22,7 +23,7 @@ def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with later copies of line runs removed; those of which nothing is left go."""
-    cut = lines.drop_repeated_lines(docs).where("n_removed < n_lines or n_lines = 0")
+    cut = lines.drop_repeated_lines(docs).where(F.expr("n_removed = 0") | F.col("text").rlike(r"\S"))
     return cut.selectExpr(*["cast(char_length(text) as bigint) as n_chars" if c == "n_chars" else f"`{c}`" for c in docs.columns])
 
 

@@ -119,19 +119,27 @@ def test_passages_match_a_count_of_all_strings(spark, monkeypatch, segments_a_sh
 def test_lines_match_a_plain_search(spark, min_lines):
     rng = random.Random(min_lines)
     texts = ["\n".join(rng.choices("abcdefgh", k=rng.randint(0, 12))) for _ in range(60)] + [None, "", "a\n\n\nb"]
+    texts += ["\n".join(rng.choices(["", "", " ", "i", "j"], k=rng.randint(1, 12))) for _ in range(30)]
     seen, want = set(), {}
     for i, text in enumerate(texts):
         found, gone = (text.split("\n") if text is not None else []), set()
-        for k in range(len(found) - min_lines + 1):
-            run = tuple(found[k : k + min_lines])
-            if run in seen:
-                gone.update(range(k, k + min_lines))
-            seen.add(run)
+        for k in range(len(found)):
+            for end in range(k + min_lines, len(found) + 1):
+                run = tuple(found[k:end])
+                if run in seen and "".join(run).strip():
+                    gone.update(range(k, end))
+                seen.add(run)
         want[i] = (None if text is None else "\n".join(x for k, x in enumerate(found) if k not in gone), len(found), len(gone))
     cut = lines.drop_repeated_lines(rows.frame(spark, texts), min_lines).collect()
     assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in cut} == want
 
 
+def test_single_lines_are_repeated_runs(spark):
+    texts = ["one\n\na notice\ntwo", "three\n\na notice\nfour", "\n", "\n"]
+    cut = lines.drop_repeated_lines(rows.frame(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in cut} == {0: texts[0], 1: "three\nfour", 2: "\n", 3: "\n"}
+
+
 @pytest.mark.parametrize("shards", [1, 7])
 def test_shards_are_even_and_whole(spark, shards):
     texts = [rows.prose(i, 5 + i % 40) for i in range(1500)] + ["a copied text"] * 900
