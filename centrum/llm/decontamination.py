@@ -2,8 +2,8 @@
 
 Texts are reduced to templates: numbers, names and units of measurement become typed
 placeholders, other words are lower-cased, punctuation goes.  Windows of template words
-are looked up in a hash table of the benchmark's windows.  A match counts only if it
-replaces each of the item's values by the same new value throughout.
+are looked up in a hash table of the benchmark's windows.  A window counts only if its
+changed values are replaced by the same new value wherever the item has them.
 """
 
 from __future__ import annotations
@@ -88,6 +88,23 @@ def windows(found: Template, size: int) -> tuple[np.ndarray, np.ndarray]:
     return at, hashes[at]
 
 
+def consistent(own: Template, found: Template, shift: int, spans: list[tuple[int, int]]) -> np.ndarray:
+    """The words of the matched windows (start, size) in which no value contradicts another.
+
+    An item's value that has several new ones in the text rules out the windows that hold
+    a changed one; two values may become the same.
+    """
+    here = np.unique(np.concatenate([np.arange(p, p + size) for p, size in spans]))
+    old, new = own.word[here - shift], found.word[here]
+    slot = found.kind[here] > 0
+    replaced: dict[int, set[int]] = {}
+    for a, b in zip(old[slot].tolist(), new[slot].tolist(), strict=True):
+        replaced.setdefault(a, set()).add(b)
+    wrong = {p for p, a, b in zip(here.tolist(), old.tolist(), new.tolist(), strict=True) if a != b and len(replaced.get(a, ())) != 1}
+    kept = [np.arange(p, p + size) for p, size in spans if wrong.isdisjoint(range(p, p + size))]
+    return np.unique(np.concatenate([np.zeros(0, np.int64), *kept]))
+
+
 class Benchmark:
     """The windows of benchmark items in order of their hashes."""
 
@@ -123,12 +140,10 @@ class Benchmark:
             item_id, own = self.items[k]
             covered, changed = np.zeros(len(own.value), bool), 0
             for shift, spans in shifts.items():
-                here = np.unique(np.concatenate([np.arange(p, p + size) for p, size in spans]))
-                slots = here[found.kind[here] > 0]
-                pairs = set(zip(own.word[slots - shift].tolist(), found.word[slots].tolist(), strict=True))
-                if len({a for a, _ in pairs}) == len({b for _, b in pairs}) == len(pairs):
-                    covered[here - shift] = True
-                    changed += sum(a != b for a, b in pairs)
+                here = consistent(own, found, shift, spans)
+                covered[here - shift] = True
+                old, new = own.word[here - shift], found.word[here]
+                changed += len(set(zip(old[old != new].tolist(), new[old != new].tolist(), strict=True)))
             if covered.sum() >= least_share * len(covered):
                 yield row, item_id, int(covered.sum()), len(covered), changed
 

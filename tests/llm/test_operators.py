@@ -172,6 +172,15 @@ def test_leaks_with_changed_values(spark):
     assert found == {(0, 5): 0, (1, 5): 3}
 
 
+def test_leaks_with_one_deviating_value(spark):
+    item = "We gave 12 apples to the old man who lives by the river and later sold 12 apples to a shop in town."
+    two = "Take 3 red balls out of the box and put 5 blue balls back before you count them all again."
+    texts = [item.replace("sold 12", "sold 13"), two.replace("3", "4").replace("5", "4")]
+    benchmark = spark.createDataFrame([(1, item), (2, two)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.matched_words < r.item_words, r.changed_values) for r in decontamination.leaked_items(rows.frame(spark, texts), benchmark).collect()}
+    assert found == {(0, 1): (True, 0), (1, 2): (False, 2)}
+
+
 def test_bucket_lengths_have_the_least_padding():
     rng = np.random.default_rng(1)
     for _ in range(20):
