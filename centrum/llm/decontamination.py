@@ -2,7 +2,7 @@
 
 Texts are reduced to templates: numbers, names and units of measurement become typed
 placeholders, other words are lower-cased, punctuation goes.  Windows of template words
-are looked up in a hash table of the benchmark's windows.  A window counts only if its
+and of the true words are looked up in hash tables of the benchmark's windows.  A window counts only if its
 changed values are replaced by the same new value wherever the item has them.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from centrum.llm.wordhash import TextSlice, mixed, prefix_sums, span_hashes, text_slices, words
 
 WINDOW_WORDS = 8
-#: Shorter items can't be told from ordinary text.
+#: Shorter items are found only word for word; their templates can't be told from ordinary text.
 LEAST_WORDS = 5
 #: Benchmark text held by the executors at once.
 BLOCK_BYTES = 32 << 20
@@ -76,15 +76,19 @@ def template(part: TextSlice) -> Template:
     return Template(np.where(kind > 0, kind.astype(np.uint64), word), word, kind, counts)
 
 
-def windows(found: Template, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """First words and hashes of the windows inside a row, of which at least half are literal words."""
+def windows(found: Template, size: int, exact: bool) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of the windows inside a row.
+
+    ``exact``: windows of the true words; otherwise of template words, at least half of them literal.
+    """
+    values = found.word if exact else found.value
     last = np.repeat(np.cumsum(found.counts), found.counts) - size
     n = max(0, len(found.value) - size + 1)
     hashes, literal = np.zeros(n, np.uint64), np.zeros(n, np.int16)
     for i in range(size):
-        hashes = mixed(hashes + found.value[i : n + i]) if i == size - 1 else (hashes + found.value[i : n + i]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes = mixed(hashes + values[i : n + i]) if i == size - 1 else (hashes + values[i : n + i]) * np.uint64(0x9E3779B97F4A7C15)
         literal += found.kind[i : n + i] == 0
-    at = np.flatnonzero((np.arange(n) <= last[:n]) & (2 * literal >= size))
+    at = np.flatnonzero((np.arange(n) <= last[:n]) & (exact | (2 * literal >= size)))
     return at, hashes[at]
 
 
@@ -111,24 +115,25 @@ class Benchmark:
     def __init__(self, item_ids: list[int], texts: list[str | None]):
         kept = [(i, t) for i, t in zip(item_ids, texts, strict=True) if t and i is not None]
         parts = [(i, template(next(text_slices(pa.array([t]))))) for i, t in kept]
-        self.items = [(i, t) for i, t in parts if len(t.value) >= LEAST_WORDS]
+        self.items = [(i, t) for i, t in parts if len(t.value)]
         self.tables = {}
-        for size in {min(WINDOW_WORDS, len(t.value)) for _, t in self.items}:
-            found = [(k, *windows(t, size)) for k, (_, t) in enumerate(self.items) if min(WINDOW_WORDS, len(t.value)) == size]
+        sizes = {min(WINDOW_WORDS, len(t.value)) for _, t in self.items}
+        for size, exact in [(n, True) for n in sizes] + [(n, False) for n in sizes if n >= LEAST_WORDS]:
+            found = [(k, *windows(t, size, exact)) for k, (_, t) in enumerate(self.items) if min(WINDOW_WORDS, len(t.value)) == size]
             hashes = np.concatenate([h for _, _, h in found])
             item, at = np.concatenate([np.full(len(h), k) for k, _, h in found]), np.concatenate([a for _, a, _ in found])
             order = np.argsort(hashes, kind="stable")
-            self.tables[size] = hashes[order], item[order], at[order]
+            self.tables[size, exact] = hashes[order], item[order], at[order]
 
     def matches(self, part: TextSlice, least_share: float) -> Iterator[tuple[int, int, int, int, int]]:
         """Row, item id, matched words, the item's words and changed values of each leak in some rows."""
         found = template(part)
         starts = np.cumsum(found.counts)
         hits: dict[tuple[int, int], dict[int, list[tuple[int, int]]]] = {}
-        for size, (hashes, item, at) in self.tables.items():
+        for (size, exact), (hashes, item, at) in self.tables.items():
             if not len(hashes):
                 continue
-            place, value = windows(found, size)
+            place, value = windows(found, size, exact)
             place = place[among(value, hashes)]
             value = value[among(value, hashes)]
             low, high = np.searchsorted(hashes, value), np.searchsorted(hashes, value, "right")
@@ -153,7 +158,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.3
 
     Returns doc_id, item_id, matched_words, item_words and changed_values.  ``benchmark``
     has item_id and text and is matched in blocks of bounded size; items under five words
-    are left out.  Null and empty texts match nothing.  Repeated documents are reported one
+    are found only word for word.  Null and empty texts match nothing.  Repeated documents are reported one
     by one.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()

@@ -181,6 +181,14 @@ def test_leaks_with_one_deviating_value(spark):
     assert found == {(0, 1): (True, 0), (1, 2): (False, 2)}
 
 
+def test_exact_copies_of_any_item(spark):
+    items = ["What is 345 + 678 - 12 * 9?", "What is the capital of France?", "Der Hund jagt die Katze durch den Garten hinter dem Haus.", "Name three primes."]
+    texts = [f"So: {items[0]}", f'She asked, "{items[1]}"', items[2].lower(), f"Please, {items[3]}", "Name three rivers."]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.leaked_items(rows.frame(spark, texts), benchmark, 1.0).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed_values) for r in found) == [(i, i, 0) for i in range(4)]
+
+
 def test_bucket_lengths_have_the_least_padding():
     rng = np.random.default_rng(1)
     for _ in range(20):
