@@ -22,6 +22,8 @@ from centrum.llm.wordhash import TextSlice, mixed, prefix_sums, span_hashes, tex
 WINDOW_WORDS = 8
 #: Shorter items are found only word for word; their templates can't be told from ordinary text.
 LEAST_WORDS = 5
+#: So many consecutive words of an item are a leak, however long the item is.
+PASSAGE_WORDS = 50
 #: Benchmark text held by the executors at once.
 BLOCK_BYTES = 32 << 20
 NUMBER, NAME, UNIT = 1, 2, 3
@@ -143,19 +145,23 @@ class Benchmark:
                     hits.setdefault((row, int(item[k])), {}).setdefault(p - int(at[k]), []).append((p, size))
         for (row, k), shifts in sorted(hits.items()):
             item_id, own = self.items[k]
-            covered, changed = np.zeros(len(own.value), bool), 0
+            covered, changed, longest = np.zeros(len(own.value), bool), 0, 0
             for shift, spans in shifts.items():
                 here = consistent(own, found, shift, spans)
                 covered[here - shift] = True
+                breaks = np.flatnonzero(np.diff(here, prepend=-2, append=-2) != 1)
+                longest = max(longest, int(np.diff(breaks).max(initial=0)))
                 old, new = own.word[here - shift], found.word[here]
                 changed += len(set(zip(old[old != new].tolist(), new[old != new].tolist(), strict=True)))
-            if covered.sum() >= least_share * len(covered):
+            if longest >= PASSAGE_WORDS or covered.sum() >= least_share * len(covered):
                 yield row, item_id, int(covered.sum()), len(covered), changed
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.3) -> DataFrame:
     """One row for each document and benchmark item that it holds at least ``least_share`` of.
 
+    A passage of ``PASSAGE_WORDS`` consecutive words of the item is enough as well.
+
     Returns doc_id, item_id, matched_words, item_words and changed_values.  ``benchmark``
     has item_id and text and is matched in blocks of bounded size; items under five words
     are found only word for word.  Null and empty texts match nothing.  Repeated documents are reported one

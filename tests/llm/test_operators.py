@@ -189,6 +189,13 @@ def test_exact_copies_of_any_item(spark):
     assert sorted((r.doc_id, r.item_id, r.changed_values) for r in found) == [(i, i, 0) for i in range(4)]
 
 
+def test_excerpts_of_long_items(spark):
+    found = rows.prose(1, 300).split(" ")
+    texts = [" ".join(found[100:180]), " ".join(found[100:130])]
+    benchmark = spark.createDataFrame([(1, " ".join(found))], "item_id long, text string")
+    assert [r.doc_id for r in decontamination.leaked_items(rows.frame(spark, texts), benchmark).collect()] == [0]
+
+
 def test_bucket_lengths_have_the_least_padding():
     rng = np.random.default_rng(1)
     for _ in range(20):
