@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from centrum.llm import decontamination, language, lines, nearest, packing, quality, repeats, sharding, simhash, tokens
+from centrum.llm import codes, decontamination, language, lines, minhash, nearest, packing, quality, repeats, sharding, simhash, tokens
 from centrum.session import work_path
 
 
@@ -60,3 +60,13 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines of each document repeat earlier runs of lines, and what is left without them."""
     return lines.line_report(table(spark, folder, "documents"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-byte codes of all embeddings and how far they are off."""
+    return codes.compression_report(table(spark, folder, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of documents with nearly the same word shingles."""
+    return minhash.near_duplicate_sets(table(spark, folder, "documents"))

@@ -5,7 +5,7 @@ import os
 import pytest
 
 import corpus_pipeline
-from centrum.llm import decontamination, language, lines, nearest, packing, quality, repeats, sharding, simhash, tokens
+from centrum.llm import decontamination, language, lines, minhash, nearest, packing, periodic, quality, repeats, sharding, simhash, tokens
 from centrum.session import work_path
 from tests.llm import rows
 
@@ -24,6 +24,8 @@ WHOLE = {
     "language": language.document_languages,
     "shards": sharding.even_shards,
     "lines": lines.line_report,
+    "repeated words": periodic.repeated_words,
+    "near-duplicate sets": minhash.near_duplicate_sets,
 }
 
 
