@@ -9,6 +9,7 @@ not grow with the number of rounds.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -87,62 +88,98 @@ class KMeansResult:
         return spark.createDataFrame(rows, CENTERS_SCHEMA)
 
 
-def cluster_sums(
-    df: DataFrame, centers: Sequence[Sequence[float]], dim: int, features: str = "features"
-) -> DataFrame:
-    """cluster, n, mean and cost of the points nearest to each centre, for centres that have any.
+def model_sums(df: DataFrame, models: Sequence[Sequence[Sequence[float]]], dim: int, features: str = "features") -> DataFrame:
+    """model, cluster, n, mean and cost of the points nearest to each centre of several models.
 
-    Every task adds up its own points and hands on one row per centre.
+    One pass serves all models.  Every task adds up its own points and hands on one row
+    per centre; centres without points have none.
     """
-    held = np.array(centers, np.float64)
-    k = len(held)
+    held = [np.array(centers, np.float64) for centers in models]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, total, cost = np.zeros(k, np.int64), np.zeros((k, dim)), np.zeros(k)
+        totals = [np.zeros((len(centers), dim + 2)) for centers in held]
         for batch in batches:
             points = matrix(batch.column(0), dim)
-            distances = squared_distances(points, held)
-            best = np.argmin(distances, axis=1)
-            n += np.bincount(best, minlength=k)
-            cost += np.bincount(best, distances[np.arange(len(best)), best], k)
-            for j in range(dim):
-                total[:, j] += np.bincount(best, points[:, j], k)
-        some = np.flatnonzero(n)
-        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(n[some]), as_lists(total[some]), pa.array(cost[some])], ["cluster", "n", "total", "cost"])
-
-    sums = df.select(features).mapInArrow(add_up, "cluster int, n long, total array<double>, cost double")
+            for centers, total in zip(held, totals, strict=True):
+                distances = squared_distances(points, centers)
+                best = np.argmin(distances, axis=1)
+                columns = [np.ones(len(best)), distances[np.arange(len(best)), best], *points.T]
+                total += np.stack([np.bincount(best, column, len(centers)) for column in columns], axis=1)
+        for model, total in enumerate(totals):
+            some = np.flatnonzero(total[:, 0])
+            columns = [pa.array(np.full(len(some), model, np.int32)), pa.array(some, pa.int32()), pa.array(total[some, 0].astype(np.int64)), as_lists(total[some, 2:]), pa.array(total[some, 1])]
+            yield pa.RecordBatch.from_arrays(columns, ["model", "cluster", "n", "total", "cost"])
+
+    sums = df.select(features).mapInArrow(add_up, "model int, cluster int, n long, total array<double>, cost double")
     total = vector_to_array(Summarizer.metrics("sum").summary(array_to_vector("total"))["sum"]).alias("total")
-    added = sums.groupBy("cluster").agg(F.sum("n").alias("n"), total, F.sum("cost").alias("cost"))
-    return added.select("cluster", "n", F.transform("total", lambda x: x / F.col("n")).alias("mean"), "cost")
+    added = sums.groupBy("model", "cluster").agg(F.sum("n").alias("n"), total, F.sum("cost").alias("cost"))
+    return added.select("model", "cluster", "n", F.transform("total", lambda x: x / F.col("n")).alias("mean"), "cost")
+
+
+def cluster_sums(
+    df: DataFrame, centers: Sequence[Sequence[float]], dim: int, features: str = "features"
+) -> DataFrame:
+    """cluster, n, mean and cost of the points nearest to each centre, for centres that have any."""
+    return model_sums(df, [centers], dim, features).drop("model")
+
+
+def evaluate_models(
+    df: DataFrame, models: Sequence[Sequence[Sequence[float]]], dim: int, features: str = "features"
+) -> list[KMeansResult]:
+    """Sizes and costs of the points nearest to each centre of every model (one pass)."""
+    models = [_check_centers(centers, dim) for centers in models]
+    found = {(r["model"], r["cluster"]): r for r in model_sums(df, models, dim, features).select("model", "cluster", "n", "cost").collect()}
+    none = {"n": 0, "cost": 0.0}
+    rows = [[found.get((m, i), none) for i in range(len(centers))] for m, centers in enumerate(models)]
+    return [KMeansResult(centers, [int(r["n"]) for r in held], [float(r["cost"]) for r in held]) for centers, held in zip(models, rows, strict=True)]
 
 
 def evaluate_centers(
     df: DataFrame, centers: Sequence[Sequence[float]], dim: int, features: str = "features"
 ) -> KMeansResult:
     """Sizes and costs of the points nearest to each centre (one pass)."""
-    centers = _check_centers(centers, dim)
-    found = {int(r["cluster"]): r for r in cluster_sums(df, centers, dim, features).select("cluster", "n", "cost").collect()}
-    sizes = [int(found[i]["n"]) if i in found else 0 for i in range(len(centers))]
-    costs = [float(found[i]["cost"]) if i in found else 0.0 for i in range(len(centers))]
-    return KMeansResult(centers, sizes, costs)
+    return evaluate_models(df, [centers], dim, features)[0]
 
 
-def lloyd_kmeans(
-    df: DataFrame, start: Sequence[Sequence[float]], iterations: int, dim: int, features: str = "features"
-) -> KMeansResult:
-    """Exactly ``iterations`` Lloyd rounds from ``start``.
+def lloyd_models(
+    df: DataFrame, starts: Sequence[Sequence[Sequence[float]]], iterations: int, dim: int, tolerance: float = 0.0, features: str = "features"
+) -> list[KMeansResult]:
+    """At most ``iterations`` Lloyd rounds from each start, every round one pass over the points for all models.
 
     One round labels every point with its nearest centre (lowest index on a
     tie) and moves each centre that has points to their mean; a centre
-    without points stays.  The caller should persist ``df``.
+    without points stays.  A model of which no centre moved further than
+    ``tolerance`` is done and takes no part in later rounds.  The caller should
+    persist ``df``.
     """
     if iterations < 1:
         raise ValueError(f"iterations must be positive, got {iterations}")
-    centers = _check_centers(start, dim)
+    models = [_check_centers(start, dim) for start in starts]
+    running = list(range(len(models)))
     for _ in range(iterations):
-        means = {int(r["cluster"]): list(r["mean"]) for r in cluster_sums(df, centers, dim, features).collect()}
-        centers = [means.get(j, c) for j, c in enumerate(centers)]
-    return evaluate_centers(df, centers, dim, features)
+        if not running:
+            break
+        means = {(running[r["model"]], r["cluster"]): list(r["mean"]) for r in model_sums(df, [models[m] for m in running], dim, features).collect()}
+        moved = {m: [means.get((m, j), c) for j, c in enumerate(models[m])] for m in running}
+        running = [m for m in running if max(map(math.dist, models[m], moved[m])) > tolerance]
+        models = [moved.get(m, centers) for m, centers in enumerate(models)]
+    return evaluate_models(df, models, dim, features)
+
+
+def lloyd_kmeans(
+    df: DataFrame, start: Sequence[Sequence[float]], iterations: int, dim: int, features: str = "features"
+) -> KMeansResult:
+    """``iterations`` Lloyd rounds from ``start``, or fewer if no centre moves any more."""
+    return lloyd_models(df, [start], iterations, dim, features=features)[0]
+
+
+def random_centers(df: DataFrame, k: int, seed: int, features: str = "features") -> list[list[float]]:
+    """At most k starting centres, as MLlib draws them (k-means||)."""
+    from pyspark.ml.clustering import KMeans
+
+    vectors = df.select(array_to_vector(F.col(features)).alias("_vec"))
+    model = KMeans(k=k, maxIter=0, seed=seed, featuresCol="_vec", initMode="k-means||").fit(vectors)
+    return [[float(v) for v in c] for c in model.clusterCenters()]
 
 
 def mllib_kmeans(

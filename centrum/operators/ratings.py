@@ -67,15 +67,20 @@ def normalized_ratings(
     rating: str = "rating",
     keep: tuple[str, ...] = ("product_id", "user_id", "rated_at"),
     partitions: int | None = None,
+    derived: bool = False,
 ) -> DataFrame:
     """One row per usable row: the ``keep`` columns and ``norm_rating``.
 
     ``norm_rating`` is the rating minus the mean of all usable ratings of the
     same user, so a user's only rating becomes 0 and each user's values sum
     to 0.  ``partitions`` spreads the rows round-robin over that many
-    partitions before the join; the means read the scan directly.
+    partitions before the join; the means read the scan directly.  Rows are read
+    twice, so those that take more than a scan should be marked as ``derived``: they
+    are then written once and read from there.
     """
     rows = usable_ratings(df, user, rating)
+    if derived:
+        rows = replace_and_read(df.sparkSession, rows.select(*dict.fromkeys([*keep, user, rating])), work_path(df.sparkSession, "ratings"))
     path = work_path(df.sparkSession, "user_means")
     means = replace_and_read(df.sparkSession, rows.groupBy(user).agg(F.avg(rating).alias("_user_mean")), path)
     if partitions is not None:
@@ -93,9 +98,10 @@ def max_normalized_rating(
     user: str = "user_id",
     rating: str = "rating",
     partitions: int | None = None,
+    derived: bool = False,
 ) -> DataFrame:
     """Per product with a usable row: max_norm_rating and n_ratings."""
-    norm = normalized_ratings(df, user=user, rating=rating, keep=(product,), partitions=partitions)
+    norm = normalized_ratings(df, user=user, rating=rating, keep=(product,), partitions=partitions, derived=derived)
     return norm.groupBy(product).agg(
         F.max("norm_rating").alias("max_norm_rating"),
         F.count(F.lit(1)).alias("n_ratings"),
@@ -122,12 +128,13 @@ def top_products(
     user: str = "user_id",
     rating: str = "rating",
     partitions: int | None = None,
+    derived: bool = False,
 ) -> DataFrame:
     """The ``n`` products with the highest max_norm_rating, ties by product id.
 
     Columns: rank, product, max_norm_rating.
     """
-    scores = max_normalized_rating(df, product=product, user=user, rating=rating, partitions=partitions)
+    scores = max_normalized_rating(df, product=product, user=user, rating=rating, partitions=partitions, derived=derived)
     order = [F.col("max_norm_rating").desc(), F.col(product).asc()]
     return rank_top(scores, n, order, [product, "max_norm_rating"])
 

@@ -91,6 +91,20 @@ def _with_sums(df: DataFrame, dim: int, stats: ClusterStats, labels: list[int],
     return df.select("*", distance_sums(features, stats, labels, dim).alias("_D"), own.alias("_own"))
 
 
+def point_terms(scaled: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(a, b, s) of points from their mean distances to every cluster and the position of their own.
+
+    ``scaled`` is overwritten.  Clusters that take no part are NaN, and so are terms that don't exist.
+    """
+    rows = np.flatnonzero(own >= 0)
+    a = np.full(len(own), np.nan)
+    a[rows] = scaled[rows, own[rows]]
+    scaled[rows, own[rows]] = np.nan
+    b = np.fmin.reduce(scaled, axis=1, initial=np.nan)
+    largest = np.maximum(a, b)
+    return a, b, np.where(largest == 0, 0.0, (b - a) / np.where(largest == 0, 1.0, largest))
+
+
 def silhouette_terms(sums: str, own: str, weights: list[float | None]) -> tuple[Column, Column, Column]:
     """(a, b, s) from the distance-sum array column, the own-position column
     and per-position divisors.  Positions whose divisor is None take no part.
@@ -101,14 +115,7 @@ def silhouette_terms(sums: str, own: str, weights: list[float | None]) -> tuple[
     def terms(column: pa.Array, position: pa.Array) -> pa.Array:
         scaled = matrix(column, len(divisors)) / divisors
         at = np.nan_to_num(position.to_numpy(zero_copy_only=False).astype(np.float64), nan=-1).astype(np.int64)
-        rows = np.flatnonzero(at >= 0)
-        a = np.full(len(at), np.nan)
-        a[rows] = scaled[rows, at[rows]]
-        scaled[rows, at[rows]] = np.nan
-        b = np.fmin.reduce(scaled, axis=1, initial=np.nan)
-        largest = np.maximum(a, b)
-        s = np.where(largest == 0, 0.0, (b - a) / np.where(largest == 0, 1.0, largest))
-        return pa.StructArray.from_arrays([pa.array(x, mask=np.isnan(x)) for x in (a, b, s)], ["a", "b", "s"])
+        return pa.StructArray.from_arrays([pa.array(x, mask=np.isnan(x)) for x in point_terms(scaled, at)], ["a", "b", "s"])
 
     found = terms(F.col(sums), F.col(own))
     return found["a"], found["b"], found["s"]

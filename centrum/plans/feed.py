@@ -112,4 +112,4 @@ def top_products_from_files(
     classified = FD.classify_feed_lines(lines)
     classified.where("reason is not null").select("line", "reason").write.parquet(f"{target}/rejects")
     ratings = classified.where("reason is null").select("product_id", "user_id", "rating")
-    return replace_and_read(spark, R.top_products(ratings, n, partitions=partitions), f"{target}/top_products")
+    return replace_and_read(spark, R.top_products(ratings, n, partitions=partitions, derived=True), f"{target}/top_products")

@@ -101,7 +101,7 @@ def k_sweep_job(
     pts = KM.persisted(points(spark, folder))
     try:
         found = []
-        for clustering in SW.sweep(pts, SW.random_start(pts, DIM, iterations, seed), range(k_start, k_start + h), ID, DIM, m, seed):
+        for clustering in SW.sweep(pts, SW.random_start(pts, seed), range(k_start, k_start + h), iterations, ID, DIM, m, seed, SW.TOLERANCE):
             write_table(clustering.model.to_frame(spark), f"{output}/centers/k={clustering.k}")
             found.append(clustering)
     finally:
@@ -124,8 +124,8 @@ def k_sweep_fixed_start(
     SW.check_sweep(k_start, h, iterations, m)
     pts = KM.persisted(points(spark, folder))
     try:
-        fit = SW.fixed_start(pts, ID, DIM, k_start + h - 1, iterations)
-        scores = SW.score_rows(spark, SW.sweep(pts, fit, range(k_start, k_start + h), ID, DIM, m, seed))
+        start = SW.fixed_start(pts, ID, k_start + h - 1)
+        scores = SW.score_rows(spark, SW.sweep(pts, start, range(k_start, k_start + h), iterations, ID, DIM, m, seed))
     finally:
         pts.unpersist()
     written = replace_and_read(spark, scores, output or work_path(spark, "k_sweep_fixed_start"))
@@ -139,8 +139,8 @@ def k_sweep_exact_silhouette(
     SW.check_sweep(k_start, h, iterations)
     pts = KM.persisted(points(spark, folder))
     try:
-        fit = SW.fixed_start(pts, ID, DIM, k_start + h - 1, iterations)
-        scores = SW.score_rows(spark, SW.sweep(pts, fit, range(k_start, k_start + h), ID, DIM))
+        start = SW.fixed_start(pts, ID, k_start + h - 1)
+        scores = SW.score_rows(spark, SW.sweep(pts, start, range(k_start, k_start + h), iterations, ID, DIM))
     finally:
         pts.unpersist()
     return scores.select("k", "silhouette", "n_clusters", "cost")
@@ -166,7 +166,7 @@ def best_k_clustering_job(
     output = output or work_path(spark, "best_k_clustering")
     pts = KM.persisted(points(spark, folder))
     try:
-        found = list(SW.sweep(pts, SW.random_start(pts, DIM, iterations, seed, starts), range(k_start, k_start + h), ID, DIM))
+        found = SW.sweep(pts, SW.random_start(pts, seed, starts), range(k_start, k_start + h), iterations, ID, DIM, tolerance=SW.TOLERANCE)
         model = SW.best_clustering(found).model
         write_table(SW.score_rows(spark, found).drop("n_unsampled_clusters"), f"{output}/scores")
         write_table(model.to_frame(spark), f"{output}/model")

@@ -57,8 +57,8 @@ def k_sweep_from_files(
     pts = KM.persisted(read_points_with_id(spark, path, num_partitions=partitions))
     try:
         dim = P.common_length(pts)
-        fit = SW.fixed_start(pts, "id", dim, k_start + h - 1, iterations)
-        scores = SW.score_rows(spark, SW.sweep(pts, fit, range(k_start, k_start + h), "id", dim, m, seed))
+        start = SW.fixed_start(pts, "id", k_start + h - 1)
+        scores = SW.score_rows(spark, SW.sweep(pts, start, range(k_start, k_start + h), iterations, "id", dim, m, seed))
     finally:
         pts.unpersist()
     written = replace_and_read(spark, scores, output or work_path(spark, "k_sweep_from_files"))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from centrum.functions.draws import hash_draw
+from centrum.operators import kmeans
 from centrum.operators import ratings as R
 from centrum.plans import measurements, point_files
 
@@ -138,3 +139,33 @@ def test_current_ratings_stay_when_applied_again(spark):
     found = sorted(map(tuple, once.collect()))
     assert found == [("p", "u", 1.0, 5, 5), ("q", "u", 3.0, 1, 1), ("q", "u ", 5.0, 1, 1)]
     assert sorted(map(tuple, R.current_ratings(once).collect())) == found
+
+
+def test_all_k_share_each_pass(spark, sf0001, monkeypatch):
+    passes = []
+    sums = kmeans.model_sums
+    monkeypatch.setattr(kmeans, "model_sums", lambda df, models, *rest: passes.append(len(models)) or sums(df, models, *rest))
+    measurements.k_sweep_fixed_start(spark, sf0001, 2, 4, 3, 60)
+    assert passes == [4] * 4
+
+
+def test_finished_models_leave_the_rounds(spark):
+    pts = spark.createDataFrame([(float(i), [float(x)]) for i, x in enumerate([0, 1, 10, 11])], "id double, features array<double>")
+    settled, moving = kmeans.lloyd_models(pts, [[[0.5], [10.5]], [[0.0], [1.0]]], 10, 1)
+    assert settled.centers == moving.centers == [[0.5], [10.5]]
+    assert (moving.sizes, moving.cost) == ([2, 2], 1.0)
+
+
+def test_derived_ratings_are_computed_once(spark, sf0001, tmp_path):
+    rows = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(rating):
+        rows.add(1)
+        return rating
+
+    table = spark.read.parquet(f"{sf0001}/ratings.parquet")
+    ratings = table.select("product_id", "user_id", F.when(F.col("rating").isNotNull(), counted("rating")).alias("rating"))
+    top = [tuple(r) for r in R.top_products(ratings, derived=True).collect()]
+    assert top == [tuple(r) for r in R.top_products(table).collect()]
+    assert rows.value <= 2 * table.count()
