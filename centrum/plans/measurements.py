@@ -10,12 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from centrum.functions.vectors import squared_distance_to
 from centrum.operators import kmeans as KM
 from centrum.operators import points as P
 from centrum.operators import silhouette as SH
 from centrum.operators import sweep as SW
+from centrum.operators.unusual import unusual_points
 from centrum.session import work_path
 from centrum.sources.sinks import replace_and_read, write_table
 from centrum.sources.tables import read_named
@@ -191,3 +193,10 @@ def measurement_silhouette_report(
         pts.unpersist()
     schema = "approx_full double, exact_sample double, n_points long, n_sampled long, n_unsampled_clusters int"
     return spark.createDataFrame([tuple(row)], schema)
+
+
+def unusual_measurements_job(spark: SparkSession, folder: str, m: int = 10, n: int = 100, output: str | None = None) -> DataFrame:
+    """The ``n`` valid vectors furthest from their ``m``-th nearest neighbour, written as a ranked table."""
+    finite = ~F.exists("features", lambda x: F.abs(x) == float("inf"))
+    found = unusual_points(points(spark, folder).where(finite), DIM, m, n, ID)
+    return replace_and_read(spark, found, output or work_path(spark, "unusual_measurements"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from centrum.operators import points as P
 from centrum.operators import sampling as S
 from centrum.operators import silhouette as SH
+from centrum.operators.hot_spots import hot_spots
 from centrum.session import work_path
 from centrum.sources.sinks import replace_and_read
 from centrum.sources.tables import read_named
@@ -94,3 +95,9 @@ def silhouette_report(
     pts = points(spark, folder)
     report = SH.silhouette_report(pts, S.design_sample(pts, t, seed), DIM, ID)
     return replace_and_read(spark, report, output or work_path(spark, "silhouette_report"))
+
+
+def pickup_hot_spots_job(spark: SparkSession, folder: str, eps: float = 0.00505, min_points: int | None = None, output: str | None = None) -> DataFrame:
+    """Every pickup with the hot spot it belongs to, found without zones and written as a table."""
+    found = hot_spots(pickups_table(spark, folder), eps, min_points)
+    return replace_and_read(spark, found, output or work_path(spark, "pickup_hot_spots"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrum.operators import words as W
+from centrum.operators.keywords import keywords
 from centrum.session import work_path
 from centrum.sources.sinks import replace_and_read
 from centrum.sources.tables import read_named
@@ -86,3 +87,9 @@ def corpus_summary_documents(spark: SparkSession, folder: str) -> DataFrame:
 def word_count_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts of the shared documents table."""
     return W.word_count(documents_as_posts(spark, folder))
+
+
+def post_keywords_job(spark: SparkSession, folder: str, n: int = 5, min_posts: int = 2, output: str | None = None) -> DataFrame:
+    """The words that set each post apart from the others, written as a table."""
+    found = keywords(posts_table(spark, folder), n, min_posts)
+    return replace_and_read(spark, found, output or work_path(spark, "post_keywords"))

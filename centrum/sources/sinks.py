@@ -17,7 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from centrum.session import create_file, path_exists, read_file
+from centrum.session import create_file, path_exists, read_file, work_path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result below the session's checkpoint folder and read it back.
+
+    What follows no longer depends on the steps before it, so a lost executor costs a
+    reread and not a recomputation.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet at ``path``, replacing any earlier result."""
