@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from centrum.llm.storage import held_out, stored
 
 PROFILE_SIZE = 300
+#: Texts in a known language score higher, even very short or garbled ones; those in another alphabet score 0.
+LEAST_SCORE = 0.3
 UNKNOWN = "und"
 
 
@@ -127,3 +129,27 @@ def document_languages(docs: DataFrame, rows_per_language: int = 500) -> DataFra
     """Predict every document's language with profiles that never saw the held-out quarter."""
     profiles = fit_profiles(docs.where(~held_out("doc_id", 4, 2)), rows_per_language)
     return predict_languages(docs, profiles).select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def in_known_languages(docs: DataFrame, languages: tuple[str, ...] | None = None, least_score: float = LEAST_SCORE, rows_per_language: int = 500) -> DataFrame:
+    """The rows of ``docs`` whose text is in a known language, with a null ``lang`` filled in.
+
+    Profiles are learnt from the rows with a ``lang``.  A row goes if its text has no letter,
+    resembles no profile (a score below ``least_score``) or is in none of ``languages``, if
+    given.  Without rows to learn from, all texts with a letter stay and ``lang`` is left as it is.
+    """
+    profiles = fit_profiles(docs, rows_per_language)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+
+    @F.arrow_udf("lang string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        found = [shared.value.predict(text.as_py()) for text in texts]
+        return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang", "score"])
+
+    wanted = F.col("_found.lang") != UNKNOWN if languages is None else F.col("_found.lang").isin(*languages)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), predict("text").alias("_found"))
+    kept = rows.where(wanted & (F.col("_found.score") >= least_score))
+    lang = F.coalesce("_row.lang", "_found.lang").alias("lang")
+    return kept.select(*[lang if c == "lang" else F.col("_row").getField(c).alias(c) for c in docs.columns])

@@ -51,14 +51,19 @@ def blank_suffixes(found: DataFrame, min_lines: int) -> DataFrame:
     return named[0].unionByName(named[1])
 
 
-def repeated_suffixes(docs: DataFrame, min_lines: int) -> DataFrame:
-    """doc_id, line, end and first place of the runs that occur again and aren't blank throughout."""
+def repeated_suffixes(docs: DataFrame, min_lines: int, long_words: int | None) -> DataFrame:
+    """doc_id, line, end and first place of the runs that occur again and aren't blank throughout.
+
+    Single lines of at least ``long_words`` words are runs of their own.
+    """
+    n_words = F.size(F.array_remove(F.split("content", r"\s+"), ""))
     lines = stored(
         docs.where("text is not null and doc_id is not null").select("doc_id", F.posexplode(text_lines("text")).alias("line", "content"))
-        .select("doc_id", "line", F.struct(F.xxhash64("content").alias("a"), F.hash("content").alias("b")).alias("name"), (~F.col("content").rlike(r"\S")).alias("blank")),
+        .select("doc_id", "line", F.struct(F.xxhash64("content").alias("a"), F.hash("content").alias("b")).alias("name"), (~F.col("content").rlike(r"\S")).alias("blank"), (n_words >= (long_words or 1)).alias("long")),
         "line_ids",
     )
     found, span = shared_names(lines), 1
+    single = found.where("long").select("doc_id", "line", F.col("line").alias("end"), "first")
     while span < min_lines:
         step = min(span, min_lines - span)
         ahead = Window.partitionBy("doc_id").orderBy("line").rangeBetween(step, step)
@@ -68,12 +73,13 @@ def repeated_suffixes(docs: DataFrame, min_lines: int) -> DataFrame:
         span += step
     blanks = shared_names(stored(blank_suffixes(lines, min_lines), "blank_lines"))
     runs = found.where("not blank").select("doc_id", "line", (F.col("line") + min_lines - 1).alias("end"), "first")
-    return runs.unionByName(blanks.select("doc_id", "line", F.col("line").alias("end"), "first"))
+    runs = runs.unionByName(blanks.select("doc_id", "line", F.col("line").alias("end"), "first"))
+    return runs if long_words is None or min_lines == 1 else runs.unionByName(single)
 
 
-def later_runs(docs: DataFrame, min_lines: int) -> DataFrame:
+def later_runs(docs: DataFrame, min_lines: int, long_words: int | None) -> DataFrame:
     """doc_id and runs: the joined stretches (from, to) of lines that copy earlier ones."""
-    later = repeated_suffixes(docs, min_lines).where(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line", "end")
+    later = repeated_suffixes(docs, min_lines, long_words).where(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line", "end")
     order = Window.partitionBy("doc_id").orderBy("line", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     opens = (F.col("line") > F.coalesce(reached, F.lit(-2)) + 1).cast("int")
@@ -84,9 +90,13 @@ def later_runs(docs: DataFrame, min_lines: int) -> DataFrame:
     return stretches.groupBy("doc_id").agg(F.sort_array(F.collect_list("lines")).alias("runs"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, long_words: int | None = None) -> DataFrame:
     """Every document with the lines that repeat earlier runs removed from ``text``.
 
+    A run has at least ``min_lines`` lines.  With ``long_words``, a line of that many words
+    also counts on its own, so that short lines, which often recur by chance, go only as part
+    of a longer run while long ones go wherever they repeat.
+
     Adds n_lines, n_removed and n_runs, replacing columns of these names; the others
     stay.  Rows that share a doc_id are one document and are cut alike.  A null text stays null with no lines, an empty
     text is one empty line, and a text of which nothing is left becomes empty.
@@ -95,7 +105,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
         raise ValueError("min_lines must be at least 1")
     added = ("n_lines", "n_removed", "n_runs")
     kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("text", *added)])
-    runs = stored(later_runs(docs, min_lines), "line_runs").hint("shuffle_hash")
+    runs = stored(later_runs(docs, min_lines, long_words), "line_runs").hint("shuffle_hash")
     joined = docs.select("doc_id", "text", kept.alias("row")).join(runs, "doc_id", "left")
     removed = F.aggregate("runs", F.lit(0), lambda n, r: n + r["to"] - r["from"] + 1)
     rest = F.filter(text_lines("text"), lambda _, i: ~F.exists("runs", lambda r: i.between(r["from"], r["to"])))
@@ -108,7 +118,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     return joined.select(*[columns["text"].alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in names], *[columns[c].alias(c) for c in added])
 
 
-def line_report(docs: DataFrame, min_lines: int = 1) -> DataFrame:
+def line_report(docs: DataFrame, min_lines: int = 3, long_words: int | None = 5) -> DataFrame:
     """doc_id, n_lines, n_removed, n_runs and the SHA-256 of the text left, for every document."""
     left = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    return drop_repeated_lines(docs.select("doc_id", "text"), min_lines).select("doc_id", "n_lines", "n_removed", "n_runs", left.alias("kept_sha256"))
+    return drop_repeated_lines(docs.select("doc_id", "text"), min_lines, long_words).select("doc_id", "n_lines", "n_removed", "n_runs", left.alias("kept_sha256"))

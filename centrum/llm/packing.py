@@ -16,16 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centrum.llm.storage import numbered, stored
-from centrum.llm.wordhash import text_slices, words
+from centrum.llm.tokens import default_vocabulary, token_numbers
 
 
-def token_counts(docs: DataFrame) -> DataFrame:
-    """doc_id and the number of words and symbols of every text; null has none."""
+def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """doc_id and the number of tokens of every text; null has none."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [words(part).counts for part in text_slices(batch.column("text"))]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_tokens": np.concatenate([np.zeros(0, np.int64), *counts])})
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_tokens": token_numbers(batch.column("text"), vocabulary)})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "doc_id long, n_tokens long")
 
@@ -75,21 +74,22 @@ def bucket_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> lis
     return sorted(chosen)
 
 
-def pack(docs: DataFrame, max_tokens: int = 2048, buckets: int = 16, batch_tokens: int = 65536) -> DataFrame:
+def pack(docs: DataFrame, max_tokens: int = 2048, buckets: int = 16, batch_tokens: int = 65536, vocabulary: str | None = None) -> DataFrame:
     """Assign every token sequence of every document to a batch.
 
     Returns doc_id, piece, first_token, n_tokens, bucket_tokens (the padded length),
     batch (from 0 in each bucket) and place (from 0 in each batch).  A batch holds
     ``batch_tokens`` // bucket_tokens sequences, at least one; only a bucket's last
-    batch may hold fewer.  Equal documents are packed one by one; an empty table
+    batch may hold fewer.  Tokens are those of the rank file ``vocabulary``, by default the
+    multilingual one in the folder TOKENIZER_DIR.  Equal documents are packed one by one; an empty table
     gives no rows, and columns besides doc_id and text are ignored.
     """
     if min(max_tokens, buckets, batch_tokens) < 1:
         raise ValueError("max_tokens, buckets and batch_tokens must be at least 1")
-    pieces = stored(sequences(token_counts(docs), max_tokens), "sequences")
+    pieces = stored(sequences(token_counts(docs, vocabulary or default_vocabulary()), max_tokens), "sequences")
     histogram = pieces.groupBy("n_tokens").count().toPandas()
     ends = bucket_lengths(histogram["n_tokens"].to_numpy(), histogram["count"].to_numpy(), buckets)
     bucket = F.coalesce(*[F.when(F.col("n_tokens") <= end, end) for end in ends], F.lit(max_tokens))
-    rows = numbered(pieces.withColumn("bucket_tokens", bucket), ["bucket_tokens"], ["doc_id", "piece"], "_row")
+    rows = numbered(pieces.withColumn("bucket_tokens", bucket), ["bucket_tokens"], ["doc_id", "piece"], "_row", blocks=max(64, int(histogram["count"].sum() // 1_000_000)))
     held = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.greatest("bucket_tokens", F.lit(1)))).cast("long")
     return rows.withColumns({"batch": F.floor(F.col("_row") / held), "place": (F.col("_row") % held).cast("int")}).drop("_row")

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from centrum.llm import codes, decontamination, language, lines, minhash, nearest, packing, quality, repeats, sharding, simhash, tokens
-from centrum.session import work_path
+from centrum.llm import codes, decontamination, language, lines, minhash, nearest, packing, quality, repeats, sharding, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,11 +51,6 @@ def training_batches(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(table(spark, folder, "documents"))
 
 
-def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents, tokens and bytes by source, language and tokenizer."""
-    return tokens.load_totals(table(spark, folder, "documents"), work_path(spark, "token_totals"))
-
-
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines of each document repeat earlier runs of lines, and what is left without them."""
     return lines.line_report(table(spark, folder, "documents"))

@@ -21,6 +21,8 @@ from centrum.llm.storage import stored
 
 BITS = 64
 HASH_SEED = 42
+#: Fingerprints that one task turns into variants, so that the number of tasks follows the table.
+SPREAD = 10_000
 COUNTED_AT_ONCE = 1 << 14
 
 
@@ -71,7 +73,7 @@ def links_within(distinct: DataFrame, max_bits: int) -> DataFrame:
         raise ValueError("max_bits must be even, so that half of it is a whole number of bits")
     flips = [sum(1 << b for b in bits) for n in range(max_bits // 2 + 1) for bits in combinations(range(BITS), n)]
     masks = F.array(*[F.lit(m - (1 << BITS) if m >> (BITS - 1) else m) for m in flips])
-    met = distinct.select(
+    met = distinct.repartition(1 + distinct.count() // SPREAD, "fingerprint").select(
         F.explode(F.transform(masks, lambda m: m.bitwiseXOR(F.col("fingerprint")))).alias("variant"), F.struct("node", "fingerprint").alias("member")
     ).groupBy("variant").agg(F.collect_list("member").alias("members")).where(F.size("members") > 1)
     pairs = met.select(F.explode("members").alias("x"), F.array_min("members").alias("y")).where("x.node > y.node")

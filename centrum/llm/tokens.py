@@ -37,6 +37,17 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def default_vocabulary() -> str:
+    """The multilingual rank file in the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def token_numbers(texts: pa.Array, vocabulary: str) -> np.ndarray:
+    """The number of tokens of every whole text; a null text has none."""
+    encode = encoding(vocabulary).encode_ordinary
+    return np.fromiter((len(encode(text.as_py() or "")) for text in texts), np.int64, len(texts))
+
+
 def counted(docs: DataFrame, vocabulary: str) -> DataFrame:
     """source, lang, sign, tokens and bytes of every row's whole text; a null text has neither.
 
@@ -44,10 +55,8 @@ def counted(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(vocabulary).encode_ordinary
         for batch in batches:
-            tokens = np.fromiter((len(encode(text.as_py() or "")) for text in batch.column("text")), np.int64, batch.num_rows)
-            yield pa.RecordBatch.from_pydict({**{c: batch.column(c) for c in ("source", "lang", "sign", "n_bytes")}, "n_tokens": tokens})
+            yield pa.RecordBatch.from_pydict({**{c: batch.column(c) for c in ("source", "lang", "sign", "n_bytes")}, "n_tokens": token_numbers(batch.column("text"), vocabulary)})
 
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     columns = [*[F.col(c).cast("string") for c in ("source", "lang")], F.col("sign").cast("long"), size.alias("n_bytes"), "text"]
@@ -85,7 +94,7 @@ def load_totals(docs: DataFrame, root: str, vocabulary: str | None = None) -> Da
 
     ``vocabulary`` defaults to the multilingual rank file in the folder TOKENIZER_DIR.
     """
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    vocabulary = vocabulary or default_vocabulary()
     totals = TokenTotals(docs.sparkSession, root)
     totals.commit("first load", docs.select("source", "lang", "text", F.lit(1).alias("sign")), vocabulary)
     return totals.read()

@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from centrum.llm import decontamination, language, lines, nearest, packing, quality, repeats, sharding, simhash, tokens
 from centrum.llm.components import components
@@ -43,6 +44,21 @@ def test_language_on_unseen_documents(spark):
     assert found and all(r.lang_pred == truth[r.doc_id] for r in found)
 
 
+def test_profiles_decide_which_documents_stay(spark):
+    known = [(i, rows.prose(i, 30), "aa" if i % 3 else None) for i in range(30)]
+    others = [(30, "Ωμέγα άλφα βήτα γάμμα δέλτα", None), (31, "123 ?!", "aa"), (32, None, "aa"), (None, rows.prose(40, 30), None)]
+    docs = spark.createDataFrame(known + others, "doc_id long, text string, lang string").withColumn("_found", F.lit("kept"))
+    found = language.in_known_languages(docs)
+    assert found.columns == docs.columns
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.lang) for r in found.collect()) == [(i, "aa") for i in range(-1, 30)]
+    assert language.in_known_languages(docs, languages=("bb",)).count() == 0
+
+
+def test_no_document_is_lost_without_labelled_ones(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "Ωμέγα", None), (3, "123", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in language.in_known_languages(docs).collect()) == [1, 2]
+
+
 def plain_fingerprint(text):
     found = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").encode().split()
     shingles = [b" ".join(found[i : i + 3]) for i in range(max(1, len(found) - 2))] if found else []
@@ -115,6 +131,25 @@ def test_passages_match_a_count_of_all_strings(spark, monkeypatch, segments_a_sh
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == want
 
 
+def test_passages_of_a_whole_table(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    data = {r.doc_id: (r.text or "").encode() for r in docs.select("doc_id", "text").collect()}
+    length, seen, again = 400, set(), set()
+    for text in data.values():
+        for name in (hash(text[i : i + length]) for i in range(len(text) - length + 1)):
+            (again if name in seen else seen).add(name)
+    found = {r.doc_id: r for r in repeats.passage_report(docs).collect()}
+    for k, text in data.items():
+        gone = np.zeros(len(text) + 1, np.int64)
+        for i in range(len(text) - length + 1):
+            if hash(text[i : i + length]) in again:
+                gone[i] += 1
+                gone[i + length] -= 1
+        gone = np.cumsum(gone)[:-1] > 0
+        kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
+        assert (found[k].n_bytes, found[k].n_removed, found[k].kept_sha256) == (len(text), gone.sum(), hashlib.sha256(kept).hexdigest())
+
+
 @pytest.mark.parametrize("min_lines", [1, 2, 3, 5])
 def test_lines_match_a_plain_search(spark, min_lines):
     rng = random.Random(min_lines)
@@ -134,6 +169,13 @@ def test_lines_match_a_plain_search(spark, min_lines):
     assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in cut} == want
 
 
+def test_short_lines_go_only_with_longer_runs(spark):
+    notice = "this long notice stands in many texts"
+    texts = [f"Yes.\n{notice}\nNo.\na\n\nb", f"Yes.\nfine\n{notice}", "Yes.\nNo.\na\n\nb\nc", "a\n\nc"]
+    cut = lines.drop_repeated_lines(rows.frame(spark, texts), min_lines=3, long_words=5).collect()
+    assert {r.doc_id: r.text for r in cut} == {0: texts[0], 1: "Yes.\nfine", 2: "Yes.\nc", 3: texts[3]}
+
+
 def test_single_lines_are_repeated_runs(spark):
     texts = ["one\n\na notice\ntwo", "three\n\na notice\nfour", "\n", "\n"]
     cut = lines.drop_repeated_lines(rows.frame(spark, texts)).collect()
@@ -207,9 +249,10 @@ def test_bucket_lengths_have_the_least_padding():
         assert len(chosen) <= k and cost(chosen) == best
 
 
+@pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="TOKENIZER_DIR has no vocabulary")
 def test_batches_are_full_and_whole(spark):
     texts = [" ".join(["w"] * (i % 90)) for i in range(700)]
-    packed = packing.pack(rows.frame(spark, texts), max_tokens=50, buckets=4, batch_tokens=200).collect()
+    packed = packing.pack(rows.frame(spark, texts), max_tokens=50, buckets=4, batch_tokens=200, vocabulary=VOCABULARY).collect()
     total, batches = collections.Counter(), collections.defaultdict(list)
     for r in packed:
         assert r.n_tokens <= r.bucket_tokens <= 50
