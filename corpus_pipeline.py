@@ -1,6 +1,6 @@
 """From raw documents to training batches in five stages.
 
-Documents without a recognisable language go; repeated runs of lines are cut down to
+Documents in no known language go; repeated runs of lines are cut down to
 their first copy; one document of each near-duplicate group stays; documents that hold
 benchmark items go; the rest is packed into batches.
 """
@@ -16,14 +16,13 @@ from centrum.session import work_path
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in which a language was recognised."""
-    unknown = language.document_languages(docs).where(f"lang_pred = '{language.UNKNOWN}'").select("doc_id").distinct()
-    return docs.join(stored(unknown, "unknown_language"), "doc_id", "left_anti").select(docs.columns)
+    """Documents in a language that the labelled ones are in, each with its language."""
+    return language.in_known_languages(docs)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with later copies of line runs removed; those of which nothing is left go."""
-    cut = lines.drop_repeated_lines(docs).where(F.expr("n_removed = 0") | F.col("text").rlike(r"\S"))
+    cut = lines.drop_repeated_lines(docs, min_lines=3, long_words=5).where(F.expr("n_removed = 0") | F.col("text").rlike(r"\S"))
     return cut.selectExpr(*["cast(char_length(text) as bigint) as n_chars" if c == "n_chars" else f"`{c}`" for c in docs.columns])
 
 
