@@ -148,8 +148,9 @@ def in_known_languages(docs: DataFrame, languages: tuple[str, ...] | None = None
         found = [shared.value.predict(text.as_py()) for text in texts]
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang", "score"])
 
+    once = predict.asNondeterministic()  # Or the optimizer predicts once for the filter and again for the rows kept.
     wanted = F.col("_found.lang") != UNKNOWN if languages is None else F.col("_found.lang").isin(*languages)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), predict("text").alias("_found"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), once("text").alias("_found"))
     kept = rows.where(wanted & (F.col("_found.score") >= least_score))
     lang = F.coalesce("_row.lang", "_found.lang").alias("lang")
     return kept.select(*[lang if c == "lang" else F.col("_row").getField(c).alias(c) for c in docs.columns])
