@@ -150,38 +150,46 @@ def test_passages_of_a_whole_table(spark, sf001):
         assert (found[k].n_bytes, found[k].n_removed, found[k].kept_sha256) == (len(text), gone.sum(), hashlib.sha256(kept).hexdigest())
 
 
-@pytest.mark.parametrize("min_lines", [1, 2, 3, 5])
-def test_lines_match_a_plain_search(spark, min_lines):
-    rng = random.Random(min_lines)
-    texts = ["\n".join(rng.choices("abcdefgh", k=rng.randint(0, 12))) for _ in range(60)] + [None, "", "a\n\n\nb"]
-    texts += ["\n".join(rng.choices(["", "", " ", "i", "j"], k=rng.randint(1, 12))) for _ in range(30)]
+@pytest.mark.parametrize("min_words", [1, 2, 5, 9])
+def test_lines_match_a_plain_search(spark, min_words):
+    rng = random.Random(min_words)
+    kinds = ["", " ", "a", "b", "c d", "e f g", "one line of five words", "h"]
+    texts = ["\n".join(rng.choices(kinds, k=rng.randint(0, 14))) for _ in range(60)] + [None, "", "a\n\n\nb"]
+    texts += ["\n".join(rng.choices(["", "", " ", "i", "j"], k=rng.randint(1, 30))) for _ in range(30)]
     seen, want = set(), {}
     for i, text in enumerate(texts):
         found, gone = (text.split("\n") if text is not None else []), set()
         for k in range(len(found)):
-            for end in range(k + min_lines, len(found) + 1):
+            for end in range(k + 1, len(found) + 1):
                 run = tuple(found[k:end])
-                if run in seen and "".join(run).strip():
+                if run in seen and len(" ".join(run).split()) >= min_words:
                     gone.update(range(k, end))
                 seen.add(run)
         want[i] = (None if text is None else "\n".join(x for k, x in enumerate(found) if k not in gone), len(found), len(gone))
-    cut = lines.drop_repeated_lines(rows.frame(spark, texts), min_lines).collect()
+    cut = lines.drop_repeated_lines(rows.frame(spark, texts), min_words).collect()
     assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in cut} == want
 
 
 def test_short_lines_go_only_with_longer_runs(spark):
     notice = "this long notice stands in many texts"
-    texts = [f"Yes.\n{notice}\nNo.\na\n\nb", f"Yes.\nfine\n{notice}", "Yes.\nNo.\na\n\nb\nc", "a\n\nc"]
-    cut = lines.drop_repeated_lines(rows.frame(spark, texts), min_lines=3, long_words=5).collect()
-    assert {r.doc_id: r.text for r in cut} == {0: texts[0], 1: "Yes.\nfine", 2: "Yes.\nc", 3: texts[3]}
+    texts = [f"Yes.\n{notice}\nNo.\na\n\nb\nc d", f"Yes.\nfine\n{notice}", "Yes.\nNo.\na\n\nb\nc d\ne", "a\n\nc"]
+    cut = lines.drop_repeated_lines(rows.frame(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in cut} == {0: texts[0], 1: "Yes.\nfine", 2: "Yes.\ne", 3: texts[3]}
 
 
 def test_single_lines_are_repeated_runs(spark):
     texts = ["one\n\na notice\ntwo", "three\n\na notice\nfour", "\n", "\n"]
-    cut = lines.drop_repeated_lines(rows.frame(spark, texts)).collect()
+    cut = lines.drop_repeated_lines(rows.frame(spark, texts), min_words=1).collect()
     assert {r.doc_id: r.text for r in cut} == {0: texts[0], 1: "three\nfour", 2: "\n", 3: "\n"}
 
 
+def test_lines_of_rows_without_an_id_or_with_the_same_one(spark):
+    notice = "a notice of five words"
+    texts = [(None, f"{notice}\nx"), (7, f"{notice}\ny"), (7, f"{notice}\ny"), (7, f"z\n{notice}"), (8, "z")]
+    cut = lines.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in cut) == [(0, f"{notice}\nx"), (7, "y"), (7, "y"), (7, "z"), (8, "z")]
+
+
 @pytest.mark.parametrize("shards", [1, 7])
 def test_shards_are_even_and_whole(spark, shards):
     texts = [rows.prose(i, 5 + i % 40) for i in range(1500)] + ["a copied text"] * 900
