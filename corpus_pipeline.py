@@ -22,7 +22,7 @@ def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with later copies of line runs removed; those of which nothing is left go."""
-    cut = lines.drop_repeated_lines(docs, min_lines=3, long_words=5).where(F.expr("n_removed = 0") | F.col("text").rlike(r"\S"))
+    cut = lines.drop_repeated_lines(docs, min_words=5).where(F.expr("n_removed = 0") | F.col("text").rlike(r"\S"))
     return cut.selectExpr(*["cast(char_length(text) as bigint) as n_chars" if c == "n_chars" else f"`{c}`" for c in docs.columns])
 
 
