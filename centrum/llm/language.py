@@ -23,6 +23,8 @@ PROFILE_SIZE = 300
 #: Texts in a known language score higher, even very short or garbled ones; those in another alphabet score 0.
 LEAST_SCORE = 0.3
 UNKNOWN = "und"
+#: Pieces that the rows of one language are dealt into while its sample is chosen.
+SAMPLE_PIECES = 256
 
 
 @cache
@@ -77,17 +79,27 @@ class Profiles:
         return self.languages[best], float(1 - moved[best] / (PROFILE_SIZE * len(top)))
 
 
+def sample_ids(docs: DataFrame, rows_per_language: int) -> DataFrame:
+    """doc_id of the ``rows_per_language`` rows of each non-null ``lang`` with the smallest hash of doc_id.
+
+    They are chosen in pieces first and then among those of all pieces, so that however
+    many tasks read ``docs``, one language never gathers more than a fixed number of rows.
+    """
+    chosen = docs.where("lang is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+    chosen = chosen.withColumn("piece", F.pmod("hash", F.lit(SAMPLE_PIECES)))
+    for group in (["lang", "piece"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy("hash", "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows_per_language).drop("place")
+    return chosen.select("doc_id").distinct()
+
+
 def fit_profiles(docs: DataFrame, rows_per_language: int = 500) -> Profiles:
     """Profiles from at most ``rows_per_language`` documents of each non-null ``lang``.
 
     The rows with the smallest hash of doc_id are taken, and their whole texts counted.
     The driver receives ``PROFILE_SIZE`` rows per language.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        docs.where("lang is not null and text is not null").select("doc_id", "lang")
-        .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= rows_per_language).select("doc_id").distinct()
-    )
+    chosen = sample_ids(docs.where("text is not null"), rows_per_language)
     # The ids are written first: a table known to be small is sent to the texts, not the texts to it.
     chosen = stored(chosen, "language_sample_ids")
     sample = stored(docs.select("doc_id", "lang", "text").join(chosen, "doc_id", "left_semi"), "language_sample")

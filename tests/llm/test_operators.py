@@ -190,6 +190,14 @@ def test_lines_of_rows_without_an_id_or_with_the_same_one(spark):
     assert sorted((r.doc_id or 0, r.text) for r in cut) == [(0, f"{notice}\nx"), (7, "y"), (7, "y"), (7, "z"), (8, "z")]
 
 
+def test_language_samples_are_the_smallest_hashes(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "case when id % 7 = 0 then null when id % 3 = 0 then 'de' else 'en' end as lang", "xxhash64(id) as hash")
+    want = set()
+    for lang in ("de", "en"):
+        want |= {r.doc_id for r in sorted((r for r in docs.collect() if r.lang == lang), key=lambda r: r.hash)[:40]}
+    assert {r.doc_id for r in language.sample_ids(docs, 40).collect()} == want
+
+
 @pytest.mark.parametrize("shards", [1, 7])
 def test_shards_are_even_and_whole(spark, shards):
     texts = [rows.prose(i, 5 + i % 40) for i in range(1500)] + ["a copied text"] * 900
