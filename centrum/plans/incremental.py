@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from centrum.operators import ratings as R
 from centrum.operators import words as W
+from centrum.operators.daily_top import BEST, best_after_each
 from centrum.session import work_path
 from centrum.sources.sinks import SnapshotTable, replace_and_read
 from centrum.sources.sums import BatchTotals
@@ -156,19 +157,22 @@ def top_after_each(pairs: BatchTotals, users: BatchTotals, keys: Sequence[str],
 
     A product's score, the maximum over its rows of rating minus the user's mean,
     equals the maximum over its (user, product) pairs of the pair's highest rating
-    minus the user's mean.  Every user has one mean per step, so the pairs are
-    shuffled once for all steps.  The means are written first, so that the join can
-    split a user with very many pairs.
+    minus the user's mean.  A user's mean changes only with batches that hold
+    ratings of theirs, so each has a short list of means; every task keeps the best products per
+    step, and only those are compared between tasks.  The means are written first, so
+    that the join can split a user with very many pairs.
     """
-    steps = F.explode(F.sequence(F.greatest("step", F.lit(1)), F.lit(len(keys)))).alias("step")
+    so_far = Window.partitionBy("user_id").orderBy("step")
+    mean = F.sum("sum_rating").over(so_far) / F.sum("n_ratings").over(so_far)
     means = (
-        users.partials(keys).select("user_id", "n_ratings", "sum_rating", steps)
-        .groupBy("user_id", "step").agg((F.sum("sum_rating") / F.sum("n_ratings")).alias("mean"))
-        .groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("step", "mean"))).alias("means"))
+        users.partials(keys).repartition("user_id")
+        .groupBy("user_id", "step").agg(F.sum("sum_rating").alias("sum_rating"), F.sum("n_ratings").alias("n_ratings"))
+        .select("user_id", F.struct("step", mean.alias("mean")).alias("mean"))
+        .groupBy("user_id").agg(F.sort_array(F.collect_list("mean")).alias("means"))
     )
     means = replace_and_read(users.spark, means, work_path(users.spark, "user_means"))
-    scored = pairs.partials(keys).join(means, "user_id").select("product_id", "max_rating", "means", steps)
-    best = scored.groupBy("step", "product_id").agg(F.max(F.col("max_rating") - F.col("means")[F.col("step")]).alias("max_norm_rating"))
+    scored = pairs.partials(keys).join(means, "user_id").select("product_id", "max_rating", "step", "means")
+    best = scored.mapInArrow(best_after_each(len(keys), n), BEST).groupBy("step", "product_id").agg(F.max("max_norm_rating").alias("max_norm_rating"))
     rank = F.row_number().over(Window.partitionBy("step").orderBy(F.desc("max_norm_rating"), "product_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= n)
 

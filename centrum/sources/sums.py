@@ -69,9 +69,9 @@ class BatchTotals:
             return []
         load, generation = uuid.uuid4().hex, self._generation()
         run = F.md5(F.concat(F.lit(load), F.col("batch")).cast("binary"))
-        summed = self._combined(rows_of(new).withColumn("run", run), "run")
         # One task per table, or several for a large one, instead of a file from every task in every table.
-        summed.hint("rebalance", "run").write.mode("append").partitionBy("run").parquet(f"{self.root}/parts/{generation}")
+        summed = self._combined(rows_of(new), "batch").hint("rebalance", "batch")
+        summed.withColumn("run", run).drop("batch").write.mode("append").partitionBy("run").parquet(f"{self.root}/parts/{generation}")
         return [b for b in new if create_file(self.spark, self._marker(b), f"{quote(str(b), safe='')} {hashlib.md5((load + b).encode()).hexdigest()}\n")]
 
     def partials(self, new: Sequence[str] = ()) -> DataFrame:
