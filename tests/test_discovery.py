@@ -65,6 +65,14 @@ def test_fair_scores(spark):
     assert found == {p: pytest.approx(mean + parts[len(users) + i], abs=1e-6) for i, p in enumerate(products)}
 
 
+def test_fair_scores_by_blocks_of_users(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = ratings(spark, [(f"u{u}", f"p{p}", float(rng.randint(1, 5))) for u in range(30) for p in range(20) if rng.random() < 0.3])
+    whole = {r.product_id: r.score for r in recommendations.fair_scores(rows).collect()}
+    monkeypatch.setattr(recommendations, "BLOCK", 25)
+    assert {r.product_id: r.score for r in recommendations.fair_scores(rows).collect()} == {p: pytest.approx(s, abs=1e-7) for p, s in whole.items()}
+
+
 def test_scores_without_differences(spark):
     same = ratings(spark, [("a", "p", 4.0), ("b", "p", 4.0), ("b", "q", 4.0), ("c", "q", float("inf"))])
     assert {r.score for r in recommendations.fair_scores(same).collect()} == {4.0}
