@@ -8,6 +8,8 @@ Points at the same coordinates are one place with a weight.  The plane is cut in
 small that all dense places of a cell belong together, which leaves only cells to be linked.
 Tiles of many cells, with the places just around them, are searched side by side; a tile with
 very many places is dealt into blocks, and every pair of blocks is a group of its own.
+Inside a cell, places are taken patch by patch: what lies within ``eps`` of a whole patch, or
+of none of it, needs no distances to its places.
 """
 
 from __future__ import annotations
@@ -27,13 +29,24 @@ from centrum.sources.sinks import stored
 CELLS_PER_EPS = 1.5
 REACH = 2
 TILE = 16
-BLOCK = 20_000
+BLOCK = 200_000
 
-Near = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+Near = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+
+
+def patches(rows: np.ndarray, x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
+    """The rows of a cell by small squares, the smaller the more rows there are."""
+    sides = int(len(rows) ** 0.28)
+    if sides < 2:
+        return [rows]
+    at = [np.minimum((c - c.min()) / (np.ptp(c) or 1.0) * sides, sides - 1).astype(np.int64) for c in (x, y)]
+    patch = at[0] * sides + at[1]
+    order = np.argsort(patch, kind="stable")
+    return np.split(rows[order], np.flatnonzero(np.diff(patch[order])) + 1)
 
 
 def near_places(own: pa.Table, others: pa.Table, eps: float) -> Near:
-    """For the own places of each cell: their rows, rows of others around them, and which pairs lie within eps."""
+    """For the own places of each patch: their rows, the others within eps of all, those within eps of some, and which pairs of these are."""
     (x, y, cx, cy), (ox, oy, ocx, ocy) = ([t[c].to_numpy() for c in ("x", "y", "cx", "cy")] for t in (own, others))
     if not len(ocy):
         return
@@ -48,8 +61,16 @@ def near_places(own: pa.Table, others: pa.Table, eps: float) -> Near:
         lines = (a + np.arange(-REACH, REACH + 1)) * width - low
         first, last = np.clip(b - REACH, low, low + width - 1), np.clip(b + REACH, low, low + width - 1)
         around = np.concatenate([order[slice(*np.searchsorted(keys, [line + first, line + last + 1]))] for line in lines])
-        if len(around):
-            yield rows, around, (x[rows, None] - ox[around]) ** 2 + (y[rows, None] - oy[around]) ** 2 <= eps * eps
+        if not len(around):
+            continue
+        ax, ay = ox[around], oy[around]
+        for patch in patches(rows, x[rows], y[rows]):
+            px, py = x[patch], y[patch]
+            left, right, under, over = px.min() - ax, px.max() - ax, py.min() - ay, py.max() - ay
+            all_near = np.maximum(left**2, right**2) + np.maximum(under**2, over**2) <= eps * eps
+            some_near = np.maximum(np.maximum(left, -right), 0) ** 2 + np.maximum(np.maximum(under, -over), 0) ** 2 <= eps * eps
+            some = np.flatnonzero(some_near & ~all_near)
+            yield patch, around[all_near], around[some], (px[:, None] - ax[some]) ** 2 + (py[:, None] - ay[some]) ** 2 <= eps * eps
 
 
 def search(own: DataFrame, others: DataFrame, eps: float, reduce: Callable[[pa.Table, pa.Table, Near], dict], schema: str) -> DataFrame:
@@ -80,23 +101,27 @@ def search(own: DataFrame, others: DataFrame, eps: float, reduce: Callable[[pa.T
 
 def weight_near(own: pa.Table, others: pa.Table, near: Near) -> dict:
     total, weight = np.zeros(len(own), np.int64), others["value"].to_numpy()
-    for rows, around, within in near:
-        total[rows] += within @ weight[around]
+    for rows, inside, around, within in near:
+        total[rows] += weight[inside].sum() + np.where(within, weight[around], 0).sum(axis=1)
     return {"place": own["place"], "total": total}
 
 
 def linked_nodes(own: pa.Table, others: pa.Table, near: Near) -> dict:
     node, other = own["value"].to_numpy(), others["value"].to_numpy()
-    links = [np.unique(np.stack([np.full(n := int(hit.sum()), node[rows[0]]), other[around][hit]], axis=1), axis=0) for rows, around, within in near if (hit := within.any(axis=0)).any()]
-    a, b = np.concatenate([np.zeros((0, 2), np.int64), *links]).T
+    links = [np.zeros((0, 2), np.int64)]
+    for rows, inside, around, within in near:
+        met = np.unique(other[np.concatenate([inside, around[within.any(axis=0)]])])
+        links.append(np.stack([np.full(len(met), node[rows[0]]), met], axis=1))
+    a, b = np.unique(np.concatenate(links), axis=0).T
     return {"a": a, "b": b}
 
 
 def least_near(own: pa.Table, others: pa.Table, near: Near) -> dict:
     none = np.iinfo(np.int64).max
     least, value = np.full(len(own), none), others["value"].to_numpy()
-    for rows, around, within in near:
-        least[rows] = np.minimum(least[rows], np.where(within, value[around], none).min(axis=1))
+    for rows, inside, around, within in near:
+        nearest = np.where(within, value[around], none).min(axis=1, initial=none)
+        least[rows] = np.minimum(least[rows], np.minimum(nearest, value[inside].min(initial=none)))
     some = least < none
     return {"place": own["place"].to_numpy()[some], "hot_spot": least[some]}
 

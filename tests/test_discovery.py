@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from centrum.operators import hot_spots, recommendations, unusual
@@ -39,6 +40,18 @@ def test_hot_spots(spark, monkeypatch, block):
     assert len(found) == len(points)
 
 
+def test_crowded_places_need_few_distances():
+    rng = np.random.default_rng(6)
+    x, y = rng.uniform(0, 3, (2, 6000))
+    cells = [np.floor(c * hot_spots.CELLS_PER_EPS).astype(np.int64) for c in (x, y)]
+    places = pa.table({"place": np.arange(6000), "x": x, "y": y, "value": rng.integers(1, 4, 6000), "cx": cells[0], "cy": cells[1]})
+    near = list(hot_spots.near_places(places, places, 1.0))
+    assert sum(within.size for *_, within in near) < 6000 * 6000 / 8
+    within = (x[:, None] - x) ** 2 + (y[:, None] - y) ** 2 <= 1
+    assert (hot_spots.weight_near(places, places, iter(near))["total"] == within @ places["value"].to_numpy()).all()
+    assert (hot_spots.least_near(places, places, iter(near))["hot_spot"] == np.where(within, places["value"], 9).min(axis=1)).all()
+
+
 def test_hot_spots_of_nothing(spark):
     assert hot_spots.hot_spots(spark.createDataFrame([], PICKUPS), 0.1).count() == 0
     with pytest.raises(ValueError, match="positive"):
