@@ -111,6 +111,34 @@ def test_most_active_users_count_in_similarities(spark, min_common):
     assert {(r.product_id, r.similar_id): (r.similarity, r.n_common) for r in found} == expected
 
 
+def test_similar_products_by_groups(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = ratings(spark, [(f"u{u}", f"p{p}", float(rng.randint(1, 5))) for u in range(30) for p in range(40) if rng.random() < 0.3])
+    found = {r.asDict().__repr__() for r in recommendations.similar_products(rows).collect()}
+    for groups, pairs in [(1, 10**6), (1, 400)]:
+        monkeypatch.setattr(recommendations, "GROUPS", groups)
+        monkeypatch.setattr(recommendations, "GROUP_PAIRS", pairs)
+        assert {r.asDict().__repr__() for r in recommendations.similar_products(rows).collect()} == found
+
+
+@pytest.mark.parametrize("at_once", [1, 50, 10**6])
+def test_groups_pass_on_only_the_best_pairs(monkeypatch, at_once):
+    monkeypatch.setattr(recommendations, "PAIRS_AT_ONCE", at_once)
+    rng = np.random.default_rng(7)
+    values = np.where(rng.random((9, 20)) < 0.6, rng.normal(size=(9, 20)) / 4, np.nan)
+    rated = [np.flatnonzero(~np.isnan(v)).astype(np.int32) for v in values]
+    users = pa.table({"group": [0] * 9, "aside": pa.array([None] * 8 + [5], pa.int64()), "products": rated, "values": [v[r] for v, r in zip(values, rated, strict=True)]})
+    score = np.round(np.nan_to_num(values).T @ np.nan_to_num(values) * 1e6).astype(int)
+    common = (~np.isnan(values)).T.astype(int) @ ~np.isnan(values)
+    expected = set()
+    for a in range(20):
+        best = sorted((-score[a, b], b) for b in range(20) if b != a and common[a, b] >= 2 and score[a, b] > 0)[:3]
+        expected |= {(a, b, -s, common[a, b]) for s, b in best}
+    found = recommendations.alike_in_group(users, 1, 3, 2)
+    assert len(found) <= 3 * 20
+    assert {tuple(r.values()) for r in found.to_pylist()} == expected
+
+
 def points(spark, values):
     return spark.createDataFrame([(i, [float(v)]) for i, v in enumerate(values)], "event_id long, features array<double>")
 
